@@ -1,21 +1,22 @@
 """Skew-aware partitioning for ordered per-key windows.
 
 A window partitioned by ``channel_id`` sends a whole channel to one task; one
-channel may hold a large share of all uploads.  ``chunk_for_history`` keeps the
+channel may hold a large share of all uploads.  ``chunk_by_order`` keeps the
 window exact while bounding the rows per task:
 
 * keys with at most ``chunk_rows`` rows stay whole (chunk 0);
-* a hot key is cut into value ranges of its leading order column, using
-  approximate quantile cut points, so each chunk holds roughly ``chunk_rows``;
+* a hot key is cut into value ranges of its order value, using approximate
+  quantile cut points, so each chunk holds roughly ``chunk_rows`` rows;
 * every chunk after the first is prefixed with copies of the ``history`` rows
   that precede it (halo rows), so frames reaching back up to ``history`` rows
   see exactly the rows they would see in an unsplit window;
 * ``seq`` (the 0-based position within the key) is rebuilt from a per-chunk
   row-count table.
 
-The hot-key table holds at most ``total_rows / chunk_rows`` keys and the chunk
-table at most that many rows plus one per cut point, so both are broadcast by
-construction.  The window itself runs partitioned by ``(key, _chunk)``.
+The hot-key table holds at most ``total_rows / chunk_rows`` keys, and the chunk
+table at most that many rows plus one per cut point, so both are broadcast with
+a size bound that follows from their construction.  The window itself runs
+partitioned by ``(key, _chunk)``.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_ROWS = 2_000_000
 DEFAULT_GRID = 1024
+HELPER_COLUMNS = ("_chunk", "_halo", "_chunk_start", "_halo_n", "_key_min", "_ord")
 
 
 @dataclass
@@ -63,13 +65,13 @@ class ChunkedFrame:
         """0-based position of the row within its key, across chunks."""
         return (F.col("_chunk_start") - F.col("_halo_n") + F.row_number().over(self.window) - 1).cast("long")
 
-    def key_min(self, ts_col: str) -> Column:
-        """The key's smallest value of the leading timestamp order column."""
-        return F.coalesce(F.col("_key_min"), F.min(ts_col).over(self.partition))
+    def key_min(self, col: str) -> Column:
+        """The key's smallest value of ``col`` (the column named as ``min_col``)."""
+        return F.coalesce(F.col("_key_min"), F.min(col).over(self.partition))
 
     def finish(self, df: DataFrame) -> DataFrame:
         """Drop halo copies and helper columns after the window has run."""
-        return df.where(~F.col("_halo")).drop("_chunk", "_halo", "_chunk_start", "_halo_n", "_key_min", "_ord")
+        return df.where(~F.col("_halo")).drop(*HELPER_COLUMNS)
 
 
 def _count_le(bounds: Column, x: Column, steps: int) -> Column:
@@ -96,21 +98,37 @@ def chunk_for_history(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     grid: int = DEFAULT_GRID,
 ) -> ChunkedFrame:
-    """Prepare ``df`` for windows ordered by ``(ts_col, tie_col)`` within ``key``.
+    """Windows ordered by a non-null timestamp, then a non-null tie column."""
+    return chunk_by_order(df, key, F.unix_micros(F.col(ts_col)), [tie_col], history, chunk_rows, grid, min_col=ts_col)
 
-    ``history`` is the furthest any frame reaches back, in rows.
+
+def chunk_by_order(
+    df: DataFrame,
+    key: str,
+    order_value: Column,
+    tie_cols: list[str],
+    history: int,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    grid: int = DEFAULT_GRID,
+    min_col: str | None = None,
+) -> ChunkedFrame:
+    """Prepare ``df`` for windows ordered by ``order_value`` then ``tie_cols``, all ascending.
+
+    ``order_value`` must be a non-null long and the tie columns non-null.
+    ``history`` is the furthest any frame reaches back, in rows (0 for ranking).
     """
-    order = [F.col(ts_col).asc(), F.col(tie_col).asc()]
-    base = df.withColumn("_ord", F.unix_micros(F.col(ts_col)))
+    order = [F.col("_ord").asc()] + [F.col(c).asc() for c in tie_cols]
+    reverse = [F.col("_ord").desc()] + [F.col(c).desc() for c in tie_cols]
+    base = df.withColumn("_ord", order_value)
 
     counts = base.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > chunk_rows)
+    hot = counts.where(F.col("_n") > chunk_rows).select(key)
     fractions = [i / grid for i in range(1, grid)]
     steps = int(math.ceil(math.log2(grid))) + 1
-    hot_rows = base.join(F.broadcast(hot.select(key)), key, "left_semi")
+    hot_rows = base.join(F.broadcast(hot), key, "left_semi")
     bounds = hot_rows.groupBy(key).agg(
         F.percentile_approx("_ord", fractions, 10 * grid).alias("_grid"),
-        F.min(ts_col).alias("_key_min"),
+        (F.min(min_col) if min_col else F.lit(None)).alias("_key_min"),
         F.count(F.lit(1)).alias("_n"),
     )
     step = F.greatest(F.lit(1), F.ceil(F.lit(grid) / F.ceil(F.col("_n") / F.lit(chunk_rows)))).cast("int")
@@ -132,30 +150,29 @@ def chunk_for_history(
         key,
         "_chunk",
         F.coalesce(F.sum("_cn").over(start_w), F.lit(0)).cast("long").alias("_chunk_start"),
-    ).withColumn("_halo_n", F.least(F.col("_chunk_start"), F.lit(history)).cast("long"))
-
-    # The last `history` rows of every chunk, offered to each of the next
-    # `history` chunks; every chunk after the first holds at least one row, so
-    # these candidates always contain the rows just before a chunk.
-    tail_w = Window.partitionBy(key, "_chunk").orderBy(F.col(ts_col).desc(), F.col(tie_col).desc())
-    tails = hot_chunked.withColumn("_r", F.row_number().over(tail_w)).where(F.col("_r") <= history).drop("_r")
-    offered = tails.withColumn(
-        "_target", F.explode(F.sequence(F.col("_chunk") + 1, F.col("_chunk") + history))
-    )
-    pick_w = Window.partitionBy(key, "_target").orderBy(F.col(ts_col).desc(), F.col(tie_col).desc())
-    halo = (
-        offered.withColumn("_r", F.row_number().over(pick_w))
-        .where(F.col("_r") <= history)
-        .drop("_r", "_chunk")
-        .withColumnRenamed("_target", "_chunk")
-        .withColumn("_halo", F.lit(True))
-    )
-    halo = halo.join(F.broadcast(chunk_stats.select(key, "_chunk")), [key, "_chunk"], "left_semi")
+    ).withColumn("_halo_n", F.least(F.col("_chunk_start"), F.lit(max(history, 0))).cast("long"))
 
     main = with_chunk(base).withColumn("_halo", F.lit(False))
-    both = main.unionByName(halo)
-    out = both.join(F.broadcast(chunk_stats), [key, "_chunk"], "left").select(
-        *[c for c in both.columns],
+    if history > 0:
+        # The last `history` rows of every chunk, offered to each of the next
+        # `history` chunks; every chunk after the first holds at least one row
+        # (cut points are data values), so the candidates always contain the
+        # rows just before a chunk.
+        tail_w = Window.partitionBy(key, "_chunk").orderBy(*reverse)
+        tails = hot_chunked.withColumn("_r", F.row_number().over(tail_w)).where(F.col("_r") <= history).drop("_r")
+        offered = tails.withColumn("_target", F.explode(F.sequence(F.col("_chunk") + 1, F.col("_chunk") + history)))
+        pick_w = Window.partitionBy(key, "_target").orderBy(*reverse)
+        halo = (
+            offered.withColumn("_r", F.row_number().over(pick_w))
+            .where(F.col("_r") <= history)
+            .drop("_r", "_chunk")
+            .withColumnRenamed("_target", "_chunk")
+            .withColumn("_halo", F.lit(True))
+            .join(F.broadcast(chunk_stats.select(key, "_chunk")), [key, "_chunk"], "left_semi")
+        )
+        main = main.unionByName(halo)
+    out = main.join(F.broadcast(chunk_stats), [key, "_chunk"], "left").select(
+        *main.columns,
         F.coalesce(F.col("_chunk_start"), F.lit(0)).alias("_chunk_start"),
         F.coalesce(F.col("_halo_n"), F.lit(0)).alias("_halo_n"),
     )
