@@ -56,7 +56,7 @@ def micros_between(later: str | Column, earlier: str | Column) -> Column:
 def digits_to_long(c: str | Column) -> Column:
     """A counter given as a digit string, as long; NULL when absent or not digits."""
     c = col_or(c)
-    return F.when(c.rlike(DIGITS_PATTERN), F.try_cast(c, "long"))
+    return F.when(c.rlike(DIGITS_PATTERN), c.try_cast("long"))
 
 
 def is_digit_string(c: str | Column) -> Column:
@@ -83,7 +83,7 @@ def iso_duration_seconds(c: str | Column) -> Column:
     c = col_or(c)
 
     def part(i: int) -> Column:
-        return F.coalesce(F.try_cast(F.nullif(F.regexp_extract(c, _DURATION_PATTERN, i), F.lit("")), "double"), F.lit(0.0))
+        return F.coalesce(F.nullif(F.regexp_extract(c, _DURATION_PATTERN, i), F.lit("")).try_cast("double"), F.lit(0.0))
 
     total = part(1) * 86400.0 + part(2) * 3600.0 + part(3) * 60.0 + part(4)
     return F.when(iso_duration_valid(c), total)
@@ -99,7 +99,7 @@ def iso_instant(c: str | Column) -> Column:
     full = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})$")
     return (
         F.when(date_only, F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))
-        .when(full, F.try_cast(c, "timestamp"))
+        .when(full, c.try_cast("timestamp"))
     )
 
 
