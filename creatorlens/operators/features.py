@@ -169,36 +169,11 @@ def _full(fn, c: str, n: int, w) -> Column:
     return F.when(F.count(c).over(frame) == n, fn(c).over(frame))
 
 
-def history_features(
-    videos: DataFrame,
-    channels: DataFrame | None,
-    baseline_n: int = 10,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    positive=POSITIVE_WORDS,
-    negative=NEGATIVE_WORDS,
-) -> DataFrame:
-    """Every clean upload with all per-row, channel and history features (no rows dropped)."""
-    n = baseline_n
-    rows = per_row_features(clean_rows(videos), positive, negative)
-    chunked = chunk_for_history(rows, "channel_id", "published_at", "video_id", history=max(n, 5) + 1, chunk_rows=chunk_rows)
-    if channels is not None:
-        chunked = chunked.attach(channel_dimension(channels))
-    w = chunked.window
-    df = chunked.df
-    if channels is None:
-        df = df.withColumns(
-            {
-                "channel_subscriber_count": F.lit(None).cast("long"),
-                "channel_view_count": F.lit(None).cast("long"),
-                "channel_video_count": F.lit(None).cast("long"),
-            }
-        )
-
+def window_features(df: DataFrame, w, n: int) -> DataFrame:
+    """History features over window ``w`` (ordered uploads of one channel); needs ``seq`` and ``_first_ts``."""
     prev_ts = F.lag("published_at", 1).over(w)
     df = df.withColumns(
         {
-            "seq": chunked.seq(),
-            "_first_ts": chunked.key_min("published_at"),
             "prev_views": F.lag("views", 1).over(w),
             "prev_like_ratio": F.lag("like_ratio", 1).over(w),
             "prev_comment_ratio": F.lag("comment_ratio", 1).over(w),
@@ -238,8 +213,43 @@ def history_features(
         "days_since_channel_start": clip(days_between("published_at", "_first_ts"), 0.0, 36500.0),
     }
     df = df.withColumns(roll)
-    df = chunked.finish(df).drop("_first_ts", "_views_d", "_short_d", "_title_len_d")
+    return df
+
+
+def history_features(
+    videos: DataFrame,
+    channels: DataFrame | None,
+    baseline_n: int = 10,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    positive=POSITIVE_WORDS,
+    negative=NEGATIVE_WORDS,
+) -> DataFrame:
+    """Every clean upload with all per-row, channel and history features (no rows dropped)."""
+    n = baseline_n
+    rows = per_row_features(clean_rows(videos), positive, negative)
+    chunked = chunk_for_history(rows, "channel_id", "published_at", "video_id", history=max(n, 5) + 1, chunk_rows=chunk_rows)
+    if channels is not None:
+        chunked = chunked.attach(channel_dimension(channels))
+    w = chunked.window
+    df = chunked.df
+    if channels is None:
+        df = df.withColumns(
+            {
+                "channel_subscriber_count": F.lit(None).cast("long"),
+                "channel_view_count": F.lit(None).cast("long"),
+                "channel_video_count": F.lit(None).cast("long"),
+            }
+        )
 
+    df = df.withColumns({"seq": chunked.seq(), "_first_ts": chunked.key_min("published_at")})
+    df = window_features(df, w, n)
+    df = chunked.finish(df)
+    return target_columns(df)
+
+
+def target_columns(df: DataFrame) -> DataFrame:
+    """Channel scale ratios, baseline features and the target, after the window pass."""
+    df = df.drop("_first_ts", "_views_d", "_short_d", "_title_len_d")
     df = df.withColumns(channel_scale_columns())
     base = F.col("ch_roll_avg_views")
     df = df.withColumns(
@@ -346,3 +356,49 @@ def top_outperformers(videos: DataFrame, channels: DataFrame | None = None, n: i
         "baseline_views",
         "perf_ratio",
     )
+
+
+def planned_upload_features(
+    plans: DataFrame, videos: DataFrame, channels: DataFrame | None, baseline_n: int = 10
+) -> DataFrame:
+    """Features of each planned upload as the next upload of its channel, exactly as training computes them.
+
+    Each plan is placed after its channel's last ``max(N, 5) + 1`` clean uploads
+    (a bounded tail per channel) and the window features run per plan, so plans
+    never see one another.  Position and channel age come from per-channel
+    counts.  Only channels with at least N stored uploads give a row.  A plan's
+    own counters are unknown and set to 0; they never enter its pre-publish features.
+    """
+    n = baseline_n
+    h = max(n, 5) + 1
+    clean = per_row_features(clean_rows(videos))
+    stats = clean.groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("_count"), F.min("published_at").alias("_first_ts")
+    ).where(F.col("_count") >= n)
+    tail_w = Window.partitionBy("channel_id").orderBy(F.col("published_at").desc(), F.col("video_id").desc())
+    tail = clean.withColumn("_back", F.row_number().over(tail_w)).where(F.col("_back") <= h)
+    eligible = plans.join(stats, "channel_id")
+    hist = eligible.select("plan_id", "channel_id", "_count", "_first_ts").join(tail, "channel_id").withColumns(
+        {"seq": F.col("_count") - F.col("_back"), "_is_plan": F.lit(0)}
+    ).drop("_back")
+    plan_rows = per_row_features(
+        eligible.select(
+            F.col("plan_id").alias("video_id"),
+            "channel_id",
+            F.coalesce(F.col("title"), F.lit("")).alias("title"),
+            F.col("planned_at").alias("published_at"),
+            F.col("duration_sec").cast("double").alias("duration_sec"),
+            F.lit(0).cast("long").alias("views"),
+            F.lit(0).cast("long").alias("likes"),
+            F.lit(0).cast("long").alias("comments"),
+            "plan_id", "_count", "_first_ts",
+        )
+    ).withColumns({"seq": F.col("_count"), "_is_plan": F.lit(1)})
+    rows = hist.unionByName(plan_rows.select(*hist.columns))
+    w = Window.partitionBy("plan_id").orderBy("_is_plan", "published_at", "video_id")
+    out = window_features(rows, w, n).where(F.col("_is_plan") == 1).drop("_is_plan", "_count")
+    if channels is not None:
+        out = out.join(channel_dimension(channels), "channel_id", "left")
+    else:
+        out = out.withColumns({c: F.lit(None).cast("long") for c in ["channel_subscriber_count", "channel_view_count", "channel_video_count"]})
+    return target_columns(out).drop("video_id")
