@@ -4,7 +4,9 @@ A window partitioned by ``channel_id`` sends a whole channel to one task; one
 channel may hold a large share of all uploads.  ``chunk_by_order`` keeps the
 window exact while bounding the rows per task:
 
-* keys with at most ``chunk_rows`` rows stay whole (chunk 0);
+* keys with at most ``chunk_rows`` rows stay whole (chunk 0); when no key is
+  larger (checked with one aggregate over the key column) the frame is a plain
+  window partitioned by key;
 * a hot key is cut into value ranges of its order value, using approximate
   quantile cut points, so each chunk holds roughly ``chunk_rows`` rows;
 * every chunk after the first is prefixed with copies of the ``history`` rows
@@ -26,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 DEFAULT_CHUNK_ROWS = 2_000_000
 DEFAULT_GRID = 1024
@@ -48,9 +51,12 @@ class ChunkedFrame:
         number of copies), so the join and the window share one hash
         partitioning on ``(key, _chunk)`` and the fact side is shuffled once.
         """
-        per_chunk = dim.join(F.broadcast(self.hot_chunks), self.key, "left").withColumn(
-            "_chunk", F.coalesce(F.col("_chunk"), F.lit(0))
-        )
+        if self.hot_chunks.isEmpty():
+            per_chunk = dim.withColumn("_chunk", F.lit(0))
+        else:
+            per_chunk = dim.join(F.broadcast(self.hot_chunks), self.key, "left").withColumn(
+                "_chunk", F.coalesce(F.col("_chunk"), F.lit(0))
+            )
         return ChunkedFrame(self.df.join(per_chunk, [self.key, "_chunk"], how), self.key, self.order, self.hot_chunks)
 
     @property
@@ -123,6 +129,19 @@ def chunk_by_order(
 
     counts = base.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > chunk_rows).select(key)
+    if hot.limit(1).count() == 0:
+        # No key is large enough to split: one plain window partitioned by key.
+        plain = base.withColumns(
+            {
+                "_chunk": F.lit(0),
+                "_halo": F.lit(False),
+                "_key_min": F.lit(None).cast(base.schema[min_col].dataType) if min_col else F.lit(None),
+                "_chunk_start": F.lit(0).cast("long"),
+                "_halo_n": F.lit(0).cast("long"),
+            }
+        )
+        no_chunks = base.sparkSession.createDataFrame([], base.select(key).schema.add("_chunk", IntegerType()))
+        return ChunkedFrame(plain, key, order, no_chunks)
     fractions = [i / grid for i in range(1, grid)]
     steps = int(math.ceil(math.log2(grid))) + 1
     hot_rows = base.join(F.broadcast(hot), key, "left_semi")
