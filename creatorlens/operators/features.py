@@ -402,3 +402,123 @@ def planned_upload_features(
     else:
         out = out.withColumns({c: F.lit(None).cast("long") for c in ["channel_subscriber_count", "channel_view_count", "channel_video_count"]})
     return target_columns(out).drop("video_id")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# deterministic feature queries; the test suite compares each query with it.
+_CLEAN_CTE = """
+clean AS (
+    SELECT video_id, channel_id, coalesce(title, '') AS title, published_at, CAST(duration_sec AS DOUBLE) AS duration_sec,
+           views, likes, comments
+    FROM videos
+    WHERE channel_id IS NOT NULL AND published_at IS NOT NULL AND views IS NOT NULL
+),
+ratios AS (
+    SELECT *,
+           CASE WHEN views = 0 THEN 0.0 ELSE greatest(coalesce(likes, 0) / views, 0.0) END AS like_ratio,
+           CASE WHEN views = 0 THEN 0.0 ELSE greatest(coalesce(comments, 0) / views, 0.0) END AS comment_ratio,
+           CASE WHEN views = 0 THEN 0.0 ELSE greatest((coalesce(likes, 0) + coalesce(comments, 0)) / views, 0.0) END AS engagement,
+           CASE WHEN coalesce(duration_sec, 0) <= 60 THEN 1 ELSE 0 END AS is_short
+    FROM clean
+)"""
+
+CLEAN_FEATURE_INPUT_SQL = "WITH" + _CLEAN_CTE + """
+SELECT video_id, channel_id, title, published_at, duration_sec, views, likes, comments,
+       CAST(row_number() OVER (PARTITION BY channel_id ORDER BY published_at, video_id) - 1 AS BIGINT) AS seq
+FROM clean"""
+
+PUBLISH_AND_DURATION_FEATURES_SQL = "WITH" + _CLEAN_CTE + """
+SELECT video_id,
+       CAST(hour(timezone('UTC', published_at)) AS INTEGER) AS published_hour,
+       CAST(isodow(timezone('UTC', published_at)) - 1 AS INTEGER) AS published_dow,
+       CAST(month(timezone('UTC', published_at)) AS INTEGER) AS published_month,
+       CAST(is_short AS INTEGER) AS is_short,
+       ln(1 + greatest(coalesce(duration_sec, 0.0), 0.0)) AS log_duration
+FROM ratios"""
+
+POST_PUBLISH_FEATURES_SQL = "WITH" + _CLEAN_CTE + """
+SELECT video_id, like_ratio, comment_ratio, engagement FROM ratios"""
+
+CHANNEL_SCALE_FEATURES_SQL = "WITH" + _CLEAN_CTE + """
+SELECT c.video_id, c.channel_id,
+       ch.subscriber_count AS channel_subscriber_count, ch.view_count AS channel_view_count,
+       ch.video_count AS channel_video_count,
+       CAST(ch.subscriber_count IS NOT NULL AS INTEGER) AS channel_has_subscriber_count,
+       CAST(ch.view_count IS NOT NULL AS INTEGER) AS channel_has_view_count,
+       CAST(ch.video_count IS NOT NULL AS INTEGER) AS channel_has_video_count,
+       CASE WHEN ch.video_count = 0 THEN NULL ELSE ch.view_count / ch.video_count END AS channel_views_per_video,
+       CASE WHEN ch.video_count = 0 THEN NULL ELSE ch.subscriber_count / ch.video_count END AS channel_subs_per_video,
+       CASE WHEN ch.subscriber_count = 0 THEN NULL ELSE ch.view_count / ch.subscriber_count END AS channel_views_per_sub
+FROM clean c LEFT JOIN channels ch USING (channel_id)"""
+
+ROLLING_VIEW_STATS_SQL = "WITH" + _CLEAN_CTE + """
+SELECT video_id,
+       CASE WHEN count(views) OVER w = 10 THEN avg(CAST(views AS DOUBLE)) OVER w END AS ch_roll_avg_views,
+       CASE WHEN count(views) OVER w = 10 THEN stddev_samp(CAST(views AS DOUBLE)) OVER w END AS ch_roll_std_views,
+       CASE WHEN count(views) OVER w = 10 THEN CAST(min(views) OVER w AS DOUBLE) END AS ch_roll_min_views,
+       CASE WHEN count(views) OVER w = 10 THEN CAST(max(views) OVER w AS DOUBLE) END AS ch_roll_max_views,
+       CASE WHEN count(views) OVER w = 10 THEN median(CAST(views AS DOUBLE)) OVER w END AS ch_roll_med_views
+FROM clean
+WINDOW w AS (PARTITION BY channel_id ORDER BY published_at, video_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)"""
+
+PREVIOUS_VIDEO_FEATURES_SQL = "WITH" + _CLEAN_CTE + """
+SELECT video_id,
+       lag(views) OVER w AS prev_views,
+       lag(like_ratio) OVER w AS prev_like_ratio,
+       lag(comment_ratio) OVER w AS prev_comment_ratio,
+       lag(engagement) OVER w AS prev_engagement,
+       CAST(coalesce(lag(is_short) OVER w, 0) AS DOUBLE) AS prev_short_rate,
+       CASE WHEN lag(published_at) OVER w IS NOT NULL
+            THEN least(greatest((epoch_us(published_at) - epoch_us(lag(published_at) OVER w)) / 86400000000.0, 0.0), 365.0)
+       END AS days_since_upload
+FROM ratios
+WINDOW w AS (PARTITION BY channel_id ORDER BY published_at, video_id)"""
+
+RECENT_MOMENTUM_SQL = "WITH" + _CLEAN_CTE + """
+SELECT video_id,
+       CASE WHEN count(views) OVER w3 = 3 THEN avg(CAST(views AS DOUBLE)) OVER w3 END AS ch_recent_3_avg_views,
+       CASE WHEN count(views) OVER w5 = 5 THEN avg(CAST(views AS DOUBLE)) OVER w5 END AS ch_recent_5_avg_views,
+       CASE WHEN count(engagement) OVER w3 = 3 THEN avg(engagement) OVER w3 END AS ch_recent_3_engagement,
+       CASE WHEN count(engagement) OVER w5 = 5 THEN avg(engagement) OVER w5 END AS ch_recent_5_engagement
+FROM ratios
+WINDOW w3 AS (PARTITION BY channel_id ORDER BY published_at, video_id ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
+       w5 AS (PARTITION BY channel_id ORDER BY published_at, video_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"""
+
+CHANNEL_CLOCKS_SQL = "WITH" + _CLEAN_CTE + """
+SELECT video_id,
+       CAST(row_number() OVER (PARTITION BY channel_id ORDER BY published_at, video_id) - 1 AS DOUBLE) AS uploads_before_video,
+       least(greatest((epoch_us(published_at) - epoch_us(min(published_at) OVER (PARTITION BY channel_id))) / 86400000000.0,
+                      0.0), 36500.0) AS days_since_channel_start
+FROM clean"""
+
+PERFORMANCE_TARGET_SQL = "WITH" + _CLEAN_CTE + """,
+base AS (
+    SELECT *,
+           CASE WHEN count(views) OVER w = 10 THEN avg(CAST(views AS DOUBLE)) OVER w END AS baseline_views,
+           lag(views) OVER (PARTITION BY channel_id ORDER BY published_at, video_id) AS prev_views
+    FROM clean
+    WINDOW w AS (PARTITION BY channel_id ORDER BY published_at, video_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
+)
+SELECT b.video_id, b.channel_id, b.views, b.baseline_views,
+       ln(1 + b.baseline_views) AS baseline_log_views,
+       CASE WHEN b.prev_views = 0 THEN NULL ELSE b.baseline_views / b.prev_views END AS baseline_to_prev_views_ratio,
+       CASE WHEN ch.view_count = 0 THEN NULL ELSE b.baseline_views / ch.view_count END AS baseline_to_channel_total_views_ratio,
+       b.views / b.baseline_views AS perf_ratio,
+       ln(1 + b.views / b.baseline_views) AS y
+FROM base b LEFT JOIN channels ch USING (channel_id)
+WHERE b.baseline_views IS NOT NULL AND b.baseline_views <> 0"""
+
+TOP_OUTPERFORMERS_SQL = "WITH" + _CLEAN_CTE + """,
+base AS (
+    SELECT *, CASE WHEN count(views) OVER w = 10 THEN avg(CAST(views AS DOUBLE)) OVER w END AS baseline_views
+    FROM clean
+    WINDOW w AS (PARTITION BY channel_id ORDER BY published_at, video_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
+),
+scored AS (
+    SELECT *, views / baseline_views AS perf_ratio FROM base WHERE baseline_views IS NOT NULL AND baseline_views <> 0
+)
+SELECT CAST(row_number() OVER (ORDER BY perf_ratio DESC, video_id) AS INTEGER) AS rank,
+       video_id, channel_id, title, views, baseline_views, perf_ratio
+FROM scored
+ORDER BY perf_ratio DESC, video_id
+LIMIT 20"""

@@ -142,3 +142,71 @@ def snapshot_coverage(
             "warn_low_coverage": F.col("videos_with_deltas") < low_coverage_videos,
         }
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names); the
+# test suite compares each growth query with it.
+_DELTAS_CTE = """
+firsts AS (
+    SELECT video_id, channel_id, snapshot_at_utc, arg_min(views, ingested_at_utc) AS views
+    FROM video_snapshots GROUP BY video_id, channel_id, snapshot_at_utc
+),
+paired AS (
+    SELECT *, lag(snapshot_at_utc) OVER w AS prev_snapshot_at_utc, lag(views) OVER w AS prev_views
+    FROM firsts
+    WINDOW w AS (PARTITION BY channel_id, video_id ORDER BY snapshot_at_utc)
+),
+deltas AS (
+    SELECT video_id, channel_id, snapshot_at_utc, prev_snapshot_at_utc, views, prev_views, views - prev_views AS views_delta,
+           (epoch_us(snapshot_at_utc) - epoch_us(prev_snapshot_at_utc)) / 86400000000.0 AS days_delta,
+           (views - prev_views) / ((epoch_us(snapshot_at_utc) - epoch_us(prev_snapshot_at_utc)) / 86400000000.0)
+               AS views_per_day,
+           epoch_us(snapshot_at_utc) - epoch_us(prev_snapshot_at_utc) AS gap_us
+    FROM paired WHERE prev_snapshot_at_utc IS NOT NULL
+)"""
+
+SNAPSHOT_DELTAS_SQL = "WITH" + _DELTAS_CTE + """
+SELECT video_id, channel_id, snapshot_at_utc, prev_snapshot_at_utc, views, prev_views, views_delta, days_delta, views_per_day
+FROM deltas"""
+
+LATEST_VIDEO_VELOCITY_SQL = "WITH" + _DELTAS_CTE + """
+SELECT channel_id, video_id, snapshot_at_utc, prev_snapshot_at_utc, views, prev_views, views_delta, days_delta, views_per_day
+FROM deltas
+QUALIFY row_number() OVER (PARTITION BY channel_id, video_id ORDER BY snapshot_at_utc DESC) = 1"""
+
+SNAPSHOT_COVERAGE_SQL = "WITH" + _DELTAS_CTE + """
+SELECT channel_id, count(DISTINCT video_id) AS videos_with_deltas, min(snapshot_at_utc) AS oldest_delta_at,
+       max(snapshot_at_utc) AS newest_delta_at, median(days_delta * 24.0) AS median_gap_hours,
+       min(days_delta) * 1440.0 AS min_gap_minutes,
+       min(days_delta) * 1440.0 < 60 AS warn_short_gap, count(DISTINCT video_id) < 5 AS warn_low_coverage
+FROM deltas WHERE gap_us >= 3600000000
+GROUP BY channel_id"""
+
+_GROWTH_CTE = _DELTAS_CTE + """,
+dated AS (
+    SELECT *, CAST(timezone('UTC', published_at) AS DATE) AS pub_date FROM videos WHERE published_at IS NOT NULL
+),
+bounds AS (
+    SELECT channel_id, max(pub_date) AS range_end, greatest(max(pub_date) - 180, min(pub_date)) AS range_start
+    FROM dated GROUP BY channel_id
+),
+in_range AS (
+    SELECT d.video_id, d.title, d.published_at FROM dated d JOIN bounds b USING (channel_id)
+    WHERE d.pub_date BETWEEN b.range_start AND b.range_end
+),
+growth AS (
+    SELECT d.video_id, d.channel_id, d.snapshot_at_utc, r.title, r.published_at, d.views, d.prev_views, d.views_delta,
+           d.days_delta, d.views_per_day
+    FROM deltas d JOIN in_range r USING (video_id)
+    WHERE d.gap_us >= 3600000000
+)"""
+
+GROWTH_DELTAS_SQL = "WITH" + _GROWTH_CTE + """
+SELECT * FROM growth"""
+
+TOP_MOVERS_SQL = "WITH" + _GROWTH_CTE + """
+SELECT channel_id, rank, video_id, snapshot_at_utc, title, views_delta, views_per_day FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY channel_id ORDER BY views_delta DESC NULLS LAST, video_id,
+                                      snapshot_at_utc DESC) AS INTEGER) AS rank
+    FROM growth)
+WHERE rank <= 15"""

@@ -155,3 +155,18 @@ def residual_histogram(scored: DataFrame, bins: int = 30) -> DataFrame:
         (F.col("_lo") + F.col("bin") * width).alias("bin_hi"),
         "count",
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# eligible rows of the expectation model, at the default as_of and thresholds.
+OUTLIER_FEATURES_SQL = """
+SELECT video_id, channel_id, age_days, ln(1 + age_days) AS log_age, ln(1 + views) AS log_views,
+       ln(1 + greatest(coalesce(duration_sec, 0.0), 0.0)) AS log_duration,
+       CASE WHEN views = 0 THEN 0.0
+            ELSE greatest((coalesce(likes, 0) + coalesce(comments, 0)) / views, 0.0) END AS engagement
+FROM (
+    SELECT *, greatest((epoch_us(TIMESTAMPTZ '2024-02-01 00:00:00+00') - epoch_us(published_at)) / 86400000000.0, 0.01)
+              AS age_days
+    FROM videos
+    WHERE published_at IS NOT NULL AND coalesce(views, 0) >= 1000
+)"""

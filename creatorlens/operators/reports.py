@@ -214,3 +214,87 @@ def read_raw_csv(spark, path: str) -> DataFrame:
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names); the
+# test suite compares each report with it.
+_RANGE_CTE = """
+dated AS (
+    SELECT *, CAST(timezone('UTC', published_at) AS DATE) AS pub_date FROM videos WHERE published_at IS NOT NULL
+),
+bounds AS (
+    SELECT channel_id, max(pub_date) AS range_end, greatest(max(pub_date) - 180, min(pub_date)) AS range_start
+    FROM dated GROUP BY channel_id
+),
+in_range AS (
+    SELECT d.*, b.range_start, b.range_end FROM dated d JOIN bounds b USING (channel_id)
+    WHERE d.pub_date BETWEEN b.range_start AND b.range_end
+)"""
+
+ENGAGEMENT_RATIOS_SQL = """
+SELECT video_id, channel_id, views, likes, comments,
+       CASE WHEN views = 0 THEN NULL ELSE likes / views END AS like_ratio,
+       CASE WHEN views = 0 THEN NULL ELSE (likes + comments) / views END AS engagement
+FROM videos"""
+
+VIDEOS_IN_PRESET_RANGE_SQL = "WITH" + _RANGE_CTE + """
+SELECT channel_id, video_id, published_at, range_start, range_end FROM in_range"""
+
+UPLOAD_CADENCE_SQL = "WITH" + _RANGE_CTE + """
+SELECT channel_id, CAST(date_trunc('month', pub_date) AS DATE) AS month, count(*) AS uploads
+FROM in_range GROUP BY ALL"""
+
+TOP_VIDEOS_SQL = "WITH" + _RANGE_CTE + """
+SELECT channel_id, rank, video_id, title, views, published_at FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY channel_id ORDER BY views DESC NULLS LAST, video_id) AS INTEGER) AS rank
+    FROM in_range)
+WHERE rank <= 10"""
+
+VIDEO_TABLE_SQL = "WITH" + _RANGE_CTE + """
+SELECT channel_id, video_id, title, published_at, duration_sec, views, likes, comments,
+       CASE WHEN views = 0 THEN NULL ELSE likes / views END AS like_ratio,
+       CASE WHEN views = 0 THEN NULL ELSE (likes + comments) / views END AS engagement,
+       CAST(row_number() OVER (PARTITION BY channel_id ORDER BY views DESC NULLS LAST, video_id) AS INTEGER) AS view_rank
+FROM in_range"""
+
+RECENT_VIDEOS_SQL = """
+SELECT channel_id, rank, video_id, published_at FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY channel_id ORDER BY published_at DESC NULLS LAST, video_id) AS INTEGER)
+              AS rank
+    FROM videos)
+WHERE rank <= 50"""
+
+KNOWN_VIDEO_IDS_SQL = "SELECT DISTINCT channel_id, video_id FROM videos"
+
+_WEEKLY_CTE = _RANGE_CTE + """,
+weekly AS (
+    SELECT channel_id, CAST(date_trunc('week', pub_date) AS DATE) AS bucket, CAST(sum(coalesce(views, 0)) AS BIGINT) AS views
+    FROM in_range GROUP BY ALL
+)"""
+
+ROLLING_VIEWS_SQL = "WITH" + _WEEKLY_CTE + """
+SELECT channel_id, bucket, views,
+       avg(CAST(views AS DOUBLE)) OVER (PARTITION BY channel_id ORDER BY bucket ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+           AS rolling_views
+FROM weekly"""
+
+VIEWS_TRENDLINE_SQL = "WITH" + _WEEKLY_CTE + """,
+numbered AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY channel_id ORDER BY bucket) - 1 AS DOUBLE) AS i FROM weekly
+)
+SELECT channel_id, bucket, views,
+       CASE WHEN count(*) OVER c >= 2
+            THEN regr_intercept(CAST(views AS DOUBLE), i) OVER c + regr_slope(CAST(views AS DOUBLE), i) OVER c * i END AS trend
+FROM numbered
+WINDOW c AS (PARTITION BY channel_id)"""
+
+VIEWS_BY_PERIOD_SQL = "WITH" + _RANGE_CTE + """,
+grouped AS (
+    SELECT channel_id, CAST(date_trunc('week', pub_date) AS DATE) AS bucket,
+           CAST(sum(coalesce(views, 0)) AS BIGINT) AS views, count(*) AS uploads,
+           list(coalesce(title, '') ORDER BY published_at, video_id) AS titles
+    FROM in_range GROUP BY ALL
+)
+SELECT channel_id, bucket, views, uploads, titles,
+       array_to_string(list_slice(titles, 1, 5), '<br>') || CASE WHEN len(titles) > 5 THEN '<br>...' ELSE '' END AS preview
+FROM grouped"""

@@ -83,3 +83,34 @@ def top_importances(trial_log: DataFrame, k: int = 5) -> DataFrame:
         F.col("_imp.std").alias("std"),
         F.abs(F.col("_imp.mean")).alias("abs_mean"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names); the
+# test suite compares each trial-log query with it.
+_LATEST_CTE = """
+latest AS (
+    SELECT * FROM trial_log
+    QUALIFY row_number() OVER (PARTITION BY run_id, trial ORDER BY checkpoint_at DESC) = 1
+)"""
+
+MODEL_FAMILY_SUMMARY_SQL = "WITH" + _LATEST_CTE + """
+SELECT run_id, split_mode, model, count(*) AS trials, min(score) AS best_score, median(score) AS median_score,
+       median(CAST(epochs_run AS DOUBLE)) AS median_epochs
+FROM latest WHERE ok = 1
+GROUP BY ALL"""
+
+TOP_IMPORTANCES_SQL = "WITH" + _LATEST_CTE + """,
+entries AS (
+    SELECT run_id, trial, unnest(importances) AS imp FROM latest WHERE len(importances) > 0
+)
+SELECT run_id, trial, rank, feature, mean, std, abs_mean FROM (
+    SELECT run_id, trial, imp.feature AS feature, imp.mean AS mean, imp.std AS std, abs(imp.mean) AS abs_mean,
+           CAST(row_number() OVER (PARTITION BY run_id, trial ORDER BY abs(imp.mean) DESC, imp.feature) AS INTEGER) AS rank
+    FROM entries)
+WHERE rank <= 5"""
+
+LEADERBOARD_SQL = "WITH" + _LATEST_CTE + """
+SELECT run_id, split_mode, rank, trial, model, ok, score, error, params, rank = 1 AND ok = 1 AS is_best FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY run_id, split_mode ORDER BY ok DESC, score ASC NULLS LAST, trial)
+                   AS INTEGER) AS rank
+    FROM latest)"""
