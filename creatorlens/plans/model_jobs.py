@@ -51,12 +51,23 @@ def evaluation_profile(spark: SparkSession, base: str) -> DataFrame:
     return splits.evaluation_profile(_time_split(spark, base))
 
 
+_DEFAULT_MODELS: dict[tuple[str, str], trees.FitResult] = {}
+
+
 def train_default(spark: SparkSession, base: str) -> trees.FitResult:
-    split = _time_split(spark, base)
-    return trees.fit_and_predict(
-        split.where(~F.col("is_test")), split.where("is_test"), trees.default_boosted_trees(), ft.PRE_PUBLISH_FEATURES,
-        clip_hi=None,
-    )
+    """The default boosted-tree model on the time split, trained once per application and folder.
+
+    Training, importance and planned-upload scoring share it instead of
+    refitting 600 rounds each time.
+    """
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _DEFAULT_MODELS:
+        split = _time_split(spark, base)
+        _DEFAULT_MODELS[key] = trees.fit_and_predict(
+            split.where(~F.col("is_test")), split.where("is_test"), trees.default_boosted_trees(),
+            ft.PRE_PUBLISH_FEATURES, clip_hi=None,
+        )
+    return _DEFAULT_MODELS[key]
 
 
 def train_view_model(spark: SparkSession, base: str) -> DataFrame:
@@ -94,10 +105,7 @@ def fit_stochastic_boosting(spark: SparkSession, base: str) -> DataFrame:
 
 def permutation_importance(spark: SparkSession, base: str) -> DataFrame:
     split = _time_split(spark, base)
-    result = trees.fit_and_predict(
-        split.where(~F.col("is_test")), split.where("is_test"), trees.default_boosted_trees(), ft.PRE_PUBLISH_FEATURES,
-        clip_hi=None,
-    )
+    result = train_default(spark, base)
     sample = split.join(splits.even_sample(split).select("video_id", "j"), "video_id")
     return trees.permutation_importance(result.model, sample, ft.PRE_PUBLISH_FEATURES)
 
@@ -153,7 +161,7 @@ def predict_planned_views(spark: SparkSession, base: str, bundle_path: str | Non
     return predict_planned(model, features, planned_upload_features(spark, base))
 
 
-def random_search(spark: SparkSession, base: str, trials: int = 3, seed: int = 42) -> DataFrame:
+def random_search(spark: SparkSession, base: str, trials: int = 1, seed: int = 42) -> DataFrame:
     from creatorlens.models.search import run_search
 
     prepare(spark)
