@@ -10,6 +10,8 @@ playlist scan stops at it), then videos, channels, and the fetch log last.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -289,4 +291,7 @@ def run_harvest(warehouse, landed: dict[str, DataFrame], **params) -> DataFrame:
     warehouse.write("videos", plan.videos)
     warehouse.write("channels", plan.channels)
     warehouse.write("fetch_log", plan.fetch_log)
+    run_id = uuid.uuid4().hex
+    plan.rejects.write.mode("errorifexists").parquet(os.path.join(warehouse.root, "_rejects", f"run={run_id}"))
+    plan.unresolved.write.mode("errorifexists").parquet(os.path.join(warehouse.root, "_unresolved", f"run={run_id}"))
     return plan.report

@@ -82,7 +82,8 @@ def appended_snapshots(spark: SparkSession, state_path: str, stored_snapshots: D
     cand = firsts.join(times, "channel_id", "left").select(
         "video_id", "channel_id", F.col("batch_at").alias("snapshot_at_utc"), "views", "likes", "comments"
     )
-    return cand.join(stored_snapshots.select("video_id", "snapshot_at_utc"), ["video_id", "snapshot_at_utc"], "left_anti")
+    kept = cand.join(stored_snapshots.select("video_id", "snapshot_at_utc"), ["video_id", "snapshot_at_utc"], "left_anti")
+    return kept.select("video_id", "channel_id", "snapshot_at_utc", "views", "likes", "comments")
 
 
 def upserted_videos(spark: SparkSession, state_path: str, stored_videos: DataFrame) -> DataFrame:
