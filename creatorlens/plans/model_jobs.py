@@ -166,3 +166,26 @@ def random_search(spark: SparkSession, base: str, trials: int = 1, seed: int = 4
 
     prepare(spark)
     return run_search(read_table(spark, base, "videos"), read_table(spark, base, "channels"), trials=trials, seed=seed)
+
+
+def train_and_save(spark: SparkSession, base: str, bundle_path: str, estimator=None, repeats: int = 8) -> dict:
+    """Train the view model, report metrics, evaluation profile and importances, and save a bundle.
+
+    ``estimator`` defaults to the 600-round boosted trees.  Returns the
+    metrics, the profile row and the importance rows; the bundle holds the
+    model, the ordered feature names, the metrics, the settings and the importances.
+    """
+    split = _time_split(spark, base)
+    est = estimator if estimator is not None else trees.default_boosted_trees()
+    result = trees.fit_and_predict(
+        split.where(~F.col("is_test")), split.where("is_test"), est, ft.PRE_PUBLISH_FEATURES, clip_hi=None
+    )
+    metrics = splits.error_metrics(result.predictions).first().asDict()
+    metrics["r2_y"] = trees.r2(result.predictions)
+    profile = splits.evaluation_profile(split).first().asDict()
+    sample = split.join(splits.even_sample(split).select("video_id", "j"), "video_id")
+    importances = trees.permutation_importance(result.model, sample, ft.PRE_PUBLISH_FEATURES, repeats=repeats)
+    settings = {"split_mode": "per_channel_time", "test_frac": 0.2, "baseline_n": 10, "use_post": False,
+                "estimator": {p.name: str(v) for p, v in est.extractParamMap().items()}}
+    trees.save_bundle(bundle_path, result.model, ft.PRE_PUBLISH_FEATURES, metrics, settings, importances)
+    return {"metrics": metrics, "profile": profile, "importances": [r.asDict() for r in importances.collect()]}
