@@ -196,3 +196,25 @@ def chunk_by_order(
         F.coalesce(F.col("_halo_n"), F.lit(0)).alias("_halo_n"),
     )
     return ChunkedFrame(out, key, order, chunk_stats.select(key, "_chunk"))
+
+
+def prefix_sum_by_order(df: DataFrame, order_col: str, value_col: str, out_col: str = "_before") -> DataFrame:
+    """Sum of ``value_col`` over all rows that sort before each row by ``order_col`` (unique, non-null).
+
+    A distributed prefix sum: rows are range-partitioned by ``order_col``,
+    partition totals (one row per partition) give each partition's offset, and a
+    window within each range partition adds the local running sum.  No task
+    holds more than one range partition.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, order_col).withColumn("_pid", F.spark_partition_id())
+    totals = ranged.groupBy("_pid").agg(F.sum(value_col).alias("_tot"))
+    offsets = totals.select(
+        "_pid",
+        F.coalesce(F.sum("_tot").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_poff"),
+    )
+    local = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    with_local = ranged.withColumn("_loc", F.coalesce(F.sum(value_col).over(local), F.lit(0)))
+    return with_local.join(F.broadcast(offsets), "_pid").withColumn(out_col, (F.col("_poff") + F.col("_loc")).cast("long")).drop(
+        "_pid", "_poff", "_loc"
+    )

@@ -87,6 +87,7 @@ def test_batch_upsert_last_wins_snapshot_first_wins(spark):
 
 
 def test_invalid_payload_is_quarantined(spark):
+    # A deliberately malformed payload, made up for this test.
     bad = _payload(" abcdefghijk ", "N/A")
     bad["contentDetails"]["duration"] = "P1M"
     responses = spark.createDataFrame([(1, ts(31), 0, [bad])], landed.VIDEO_RESPONSE_DDL)
@@ -197,3 +198,26 @@ def test_fit_expectation_matches_lstsq(spark):
         y = np.array([r[5] for r in sub])
         want = np.linalg.lstsq(x, y, rcond=None)[0]
         np.testing.assert_allclose(got[ch], want, rtol=1e-5, atol=1e-6)
+
+
+def test_even_sample_positions(spark):
+    # 7 channels with 30 uploads each; the last 6 of each are test rows (42 in all).
+    rows = [(f"c{c}_{i:02d}", f"c{c}", ts(1) + dt.timedelta(hours=i)) for c in range(7) for i in range(30)]
+    frame = spark.createDataFrame(rows, "video_id string, channel_id string, published_at timestamp")
+    split = splits.split_by_time(frame)
+    n = split.where("is_test").count()
+    got = sorted(r.j for r in splits.even_sample(split, max_rows=10).collect())
+    m = 10
+    assert got == sorted({(i * (n - 1)) // (m - 1) for i in range(m)})
+    assert sorted(r.j for r in splits.even_sample(split, max_rows=5000).collect()) == list(range(n))
+
+
+def test_prefix_sum_by_order(spark):
+    from creatorlens.plans.skew import prefix_sum_by_order
+
+    df = spark.createDataFrame([(f"k{i:03d}", i % 5) for i in range(200)], "k string, v long")
+    got = {r.k: r._before for r in prefix_sum_by_order(df, "k", "v").collect()}
+    running = 0
+    for i in range(200):
+        assert got[f"k{i:03d}"] == running
+        running += i % 5
