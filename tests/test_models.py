@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -58,3 +60,21 @@ def test_standardizer_population_scale(spark):
     df = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0)], "a double, b double")
     got = {r.feature: (r.mean, r.scale) for r in fit_standardizer(df, ["a", "b"]).collect()}
     assert got == {"a": (2.0, 1.0), "b": (5.0, 1.0)}
+
+
+def test_mlp_learns_planted_signal(spark):
+    from creatorlens.models import mlp
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(800, 3))
+    y = 2.0 * x[:, 0] - x[:, 1] + rng.normal(0, 0.1, 800)
+    rows = [(f"v{i}", *map(float, x[i]), float(y[i])) for i in range(800)]
+    df = spark.createDataFrame(rows, "video_id string, a double, b double, c double, y double")
+    feats = ["a", "b", "c"]
+    params = {"hidden": (16, 8), "alpha": 1e-4, "learning_rate": 0.01, "batch_size": 32, "max_epochs": 40, "seed": 5}
+    model = mlp.fit_mlp(df, feats, mlp.fit_standardizer(df, feats), params, patience=5)
+    assert 1 <= model.epochs_run <= 40
+    assert model.best_validation_r2 > 0.8
+    scored = mlp.predict_mlp(model, df).select("y", "yhat").toPandas()
+    r2 = 1 - ((scored.y - scored.yhat) ** 2).sum() / ((scored.y - scored.y.mean()) ** 2).sum()
+    assert r2 > 0.8
