@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from creatorlens.operators.ingest import run_harvest
 from creatorlens.sources.warehouse import Warehouse

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from creatorlens.models import splits, trees
+from creatorlens.models import trees
 from creatorlens.operators import features as ft
 from creatorlens.plans import model_jobs
 from tests.conftest import data_dir
