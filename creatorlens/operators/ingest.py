@@ -295,3 +295,20 @@ def run_harvest(warehouse, landed: dict[str, DataFrame], **params) -> DataFrame:
     plan.rejects.write.mode("errorifexists").parquet(os.path.join(warehouse.root, "_rejects", f"run={run_id}"))
     plan.unresolved.write.mode("errorifexists").parquet(os.path.join(warehouse.root, "_unresolved", f"run={run_id}"))
     return plan.report
+
+
+def run_resnapshot(warehouse, video_responses: DataFrame, k: int = 50) -> DataFrame:
+    """Snapshot each channel's k newest stored uploads again from landed payloads and write the result.
+
+    Snapshots are appended first, then the refreshed videos are written; the
+    fetch log is left alone because no channel was harvested.  Returns the
+    appended rows.
+    """
+    warehouse.init_tables()
+    appended, refreshed = resnapshot_recent(
+        warehouse.read("videos"), video_responses, warehouse.read("video_snapshots"), k
+    )
+    stamp = F.current_timestamp()
+    warehouse.append("video_snapshots", appended.withColumn("ingested_at_utc", stamp))
+    warehouse.write("videos", refreshed)
+    return appended

@@ -44,7 +44,7 @@ def test_planned_features_equal_training_features(spark):
         assert got[f] == pytest.approx(last[f]), f
 
 
-def test_search_draws_are_seeded():
+def test_search_draws_are_seeded(spark):
     a = trees.sample_boosted_trees(random.Random(7), 1)[2]
     b = trees.sample_boosted_trees(random.Random(7), 1)[2]
     assert a == b and 200 <= a["max_iter"] <= 1500 and 3 <= a["max_depth"] <= 10

@@ -221,3 +221,18 @@ def test_prefix_sum_by_order(spark):
     for i in range(200):
         assert got[f"k{i:03d}"] == running
         running += i % 5
+
+
+def test_raw_csv_round_trip(spark, tmp_path):
+    # Awkward titles made up for this test: commas, quotes, line breaks, tabs, Unicode and edge spaces.
+    titles = ['plain', 'a, b', 'say "hi"', 'line\nbreak', '\ttab ', ' 東京 Bike!! 🎸 ', None]
+    rows = [(f"v{i:010d}", "UCx", t, ts(1 + i), 61.0, 10 * i, None if i % 2 else i, i, ts(31)) for i, t in enumerate(titles)]
+    videos = spark.createDataFrame(rows, "video_id string, channel_id string, title string, published_at timestamp, "
+                                         "duration_sec double, views long, likes long, comments long, fetched_at_utc timestamp")
+    path = str(tmp_path / "export")
+    reports.write_raw_csv(videos, path)
+    back = reports.read_raw_csv(spark, path)
+    assert back.columns == reports.RAW_EXPORT_COLUMNS
+    want = sorted(tuple(r) for r in reports.raw_export(videos).collect())
+    got = sorted(tuple(r) for r in back.collect())
+    assert got == want
