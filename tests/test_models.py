@@ -18,6 +18,7 @@ def test_bundle_round_trip_and_planned_scoring(spark, tmp_path):
     out = model_jobs.train_and_save(spark, base, str(tmp_path / "bundle"), small, repeats=2)
     assert set(out["metrics"]) >= {"MAE_views", "MAPE_views", "MAE_ratio", "MAPE_ratio"}
     assert out["profile"]["test_rows"] > 0
+    assert out["metrics"]["r2_y"] > 0
     assert {r["feature"] for r in out["importances"]} == set(ft.PRE_PUBLISH_FEATURES)
     model, features, meta = trees.load_bundle(spark, str(tmp_path / "bundle"))
     assert features == ft.PRE_PUBLISH_FEATURES and meta["metrics"]["MAE_views"] == out["metrics"]["MAE_views"]

@@ -10,6 +10,7 @@ from creatorlens.models import splits
 from creatorlens.operators import graph, growth, ingest, keywords, outliers, reports
 from creatorlens.sources import channel_list as cl
 from creatorlens.sources import landed
+from tests.conftest import data_dir
 
 UTC = dt.timezone.utc
 
@@ -236,3 +237,47 @@ def test_raw_csv_round_trip(spark, tmp_path):
     want = sorted(tuple(r) for r in reports.raw_export(videos).collect())
     got = sorted(tuple(r) for r in back.collect())
     assert got == want
+
+
+def test_heavy_hitter_tags_meet_bounds(spark):
+    from creatorlens.operators import sketches
+
+    videos = spark.read.parquet(data_dir("sf0.01") + "/video_responses.parquet")
+    occ = sketches.tag_occurrences(videos)
+    total = occ.count()
+    exact = {r.item: r["count"] for r in occ.groupBy("item").count().collect()}
+    got = {r.tag: r.est_count for r in sketches.approx_tag_frequency(videos).collect()}
+    for tag, c in exact.items():
+        if c >= 0.002 * total:
+            assert tag in got
+    for tag, est in got.items():
+        assert exact[tag] >= 0.001 * total
+        assert abs(est - exact[tag]) <= 0.001 * total
+
+
+def test_heavy_hitters_small_summary(spark):
+    from creatorlens.operators import sketches
+
+    # Skewed made-up stream: one item dominates, a long tail of rare items.
+    items = ["hot"] * 3000 + ["warm"] * 300 + [f"rare{i}" for i in range(2000)]
+    df = spark.createDataFrame([(x,) for x in items], "item string").repartition(7)
+    got = {r.item: r.est_count for r in sketches.heavy_hitters(df, len(items), 0.02, 0.01).collect()}
+    assert set(got) == {"hot", "warm"}
+    assert abs(got["hot"] - 3000) <= 0.01 * len(items) and abs(got["warm"] - 300) <= 0.01 * len(items)
+
+
+def test_view_quantiles_rank_error(spark):
+    videos = spark.read.parquet(data_dir("sf0.01") + "/videos.parquet")
+    got = {r.channel_id: r for r in reports.approx_channel_view_quantiles(videos).collect()}
+    pdf = videos.where("views is not null").select("channel_id", "views").toPandas()
+    for ch, g in pdf.groupby("channel_id"):
+        vals = np.sort(g["views"].to_numpy())
+        n = len(vals)
+        r = got[ch]
+        assert r.n == n and r.q50 <= r.q90 <= r.q99
+        for p, q in [(0.5, r.q50), (0.9, r.q90), (0.99, r.q99)]:
+            target = math.ceil(p * n)
+            lo = np.searchsorted(vals, q, side="left") + 1
+            hi = np.searchsorted(vals, q, side="right")
+            tol = max(1, 0.01 * n)
+            assert lo - tol <= target <= hi + tol
