@@ -79,3 +79,28 @@ def test_mlp_learns_planted_signal(spark):
     scored = mlp.predict_mlp(model, df).select("y", "yhat").toPandas()
     r2 = 1 - ((scored.y - scored.yhat) ** 2).sum() / ((scored.y - scored.y.mean()) ** 2).sum()
     assert r2 > 0.8
+
+
+def test_random_search_log_and_best_bundle(spark, tmp_path, monkeypatch):
+    from creatorlens.models import search
+
+    def tiny(rng, seed):
+        est = GBTRegressor(labelCol="y", featuresCol="features", maxIter=3, maxDepth=2, seed=seed)
+        return "hgbr", est, {"max_iter": 3}
+
+    def failing(rng, seed):
+        raise_est = GBTRegressor(labelCol="missing_label", featuresCol="features", maxIter=2, seed=seed)
+        return "rf", raise_est, {"max_iter": 2}
+
+    monkeypatch.setitem(trees.FAMILIES, "hgbr", tiny)
+    monkeypatch.setitem(trees.FAMILIES, "rf", failing)
+    monkeypatch.setitem(trees.FAMILIES, "et", tiny)
+    base = data_dir("sf0.01")
+    videos, channels = spark.read.parquet(base + "/videos.parquet"), spark.read.parquet(base + "/channels.parquet")
+    log = search.run_search(videos, channels, trials=2, log_path=str(tmp_path / "search"), checkpoint_every=2).collect()
+    assert len(log) == 8
+    assert {(r.model, r.ok) for r in log} == {("hgbr", 1), ("rf", 0)}
+    assert all(r.score >= 0 for r in log if r.ok == 1) and all(r.error for r in log if r.ok == 0)
+    for mode in ("per_channel_time", "channel_holdout"):
+        _, feats, meta = trees.load_bundle(spark, str(tmp_path / "search" / f"best-{mode}"))
+        assert feats == ft.PRE_PUBLISH_FEATURES and meta["settings"]["split_mode"] == mode

@@ -169,7 +169,8 @@ def test_split_by_time_counts(spark):
 
 
 def test_split_by_channel_size(spark):
-    frame = spark.createDataFrame([(f"v{i}", f"c{i % 7}") for i in range(70)], "video_id string, channel_id string")
+    frame = spark.createDataFrame([(f"v{i}", f"c{i % 7}", ts(1, i)) for i in range(70)],
+                                  "video_id string, channel_id string, published_at timestamp")
     out = splits.split_by_channel(frame, 0.2, 42)
     test_channels = out.where("is_test").select("channel_id").distinct().count()
     assert test_channels == math.ceil(0.2 * 7)
