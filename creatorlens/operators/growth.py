@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import MICROS_PER_HOUR, days_between, micros_between, safe_div
 from creatorlens.operators.reports import DEFAULT_PRESET, top_k, videos_in_preset_range
+from creatorlens.plans.skew import exact_median
 
 DELTA_COLUMNS = [
     "video_id",
@@ -133,9 +134,20 @@ def snapshot_coverage(
         F.count_distinct("video_id").alias("videos_with_deltas"),
         F.min("snapshot_at_utc").alias("oldest_delta_at"),
         F.max("snapshot_at_utc").alias("newest_delta_at"),
-        F.percentile(F.col("days_delta") * 24.0, 0.5).alias("median_gap_hours"),
         (F.min("days_delta") * 1440.0).alias("min_gap_minutes"),
     )
+    # Exact median gap per channel, ranked by the exact microsecond gap.
+    median = exact_median(
+        deltas,
+        "channel_id",
+        micros_between("snapshot_at_utc", "prev_snapshot_at_utc"),
+        ["video_id", "snapshot_at_utc"],
+        F.col("days_delta") * 24.0,
+        "median_gap_hours",
+    )
+    agg = agg.join(median, "channel_id").select(
+        "channel_id", "videos_with_deltas", "oldest_delta_at", "newest_delta_at", "median_gap_hours", "min_gap_minutes"
+    )
     return agg.withColumns(
         {
             "warn_short_gap": F.col("min_gap_minutes") < short_gap_minutes,

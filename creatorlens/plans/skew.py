@@ -218,3 +218,28 @@ def prefix_sum_by_order(df: DataFrame, order_col: str, value_col: str, out_col:
     return with_local.join(F.broadcast(offsets), "_pid").withColumn(out_col, (F.col("_poff") + F.col("_loc")).cast("long")).drop(
         "_pid", "_poff", "_loc"
     )
+
+
+def exact_median(
+    df: DataFrame,
+    key: str,
+    order_value: Column,
+    tie_cols: list[str],
+    value: Column,
+    out_col: str = "median",
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """Exact median of ``value`` per key, the mean of the two middle values for even counts.
+
+    ``order_value`` is a non-null long that sorts like ``value``.  Rows are
+    ranked with the chunked window above, so a key with a large share of the
+    rows never lands in one task or one aggregation buffer; only the one or
+    two middle rows per key are kept.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    chunked = chunk_by_order(df.withColumn("_v", value), key, order_value, tie_cols, history=0, chunk_rows=chunk_rows)
+    ranked = chunked.finish(chunked.df.withColumn("_seq", chunked.seq())).select(key, "_seq", "_v")
+    lo = F.floor((F.col("_n") - 1) / 2)
+    hi = F.ceil((F.col("_n") - 1) / 2)
+    middle = ranked.join(counts, key).where((F.col("_seq") == lo) | (F.col("_seq") == hi))
+    return middle.groupBy(key).agg(F.avg("_v").alias(out_col))

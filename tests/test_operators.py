@@ -282,3 +282,17 @@ def test_view_quantiles_rank_error(spark):
             hi = np.searchsorted(vals, q, side="right")
             tol = max(1, 0.01 * n)
             assert lo - tol <= target <= hi + tol
+
+
+def test_exact_median_chunked(spark):
+    from creatorlens.plans.skew import exact_median
+
+    rng = np.random.default_rng(5)
+    rows = [("hot", i, int(v)) for i, v in enumerate(rng.integers(0, 1000, 301))]
+    rows += [("even", i, int(v)) for i, v in enumerate(rng.integers(0, 50, 10))]
+    df = spark.createDataFrame(rows, "k string, i long, v long")
+    for chunk_rows in (40, 10_000):
+        got = {r.k: r.median for r in exact_median(df, "k", F.col("v"), ["i"], F.col("v").cast("double"),
+                                                    chunk_rows=chunk_rows).collect()}
+        for k in ("hot", "even"):
+            assert got[k] == pytest.approx(float(np.median([r[2] for r in rows if r[0] == k])))
