@@ -90,7 +90,7 @@ def keyword_video_rows(
 ) -> DataFrame:
     """Views, likes, comments, age and views per day of each analysed video of each session."""
     merged = merged if merged is not None else merge_seed_and_related(search_responses)
-    payloads = payload_lookup(video_responses)
+    payloads = payload_lookup(video_responses, merged)
     joined = merged.select("query_id", "video_id").join(
         payloads, merged["video_id"] == payloads["payload_id"]
     )

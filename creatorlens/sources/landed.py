@@ -265,9 +265,16 @@ def mentioned_video_ids(search_responses: DataFrame) -> DataFrame:
     return ids.where(valid_video_id("video_id")).distinct()
 
 
-def payload_lookup(video_responses: DataFrame) -> DataFrame:
-    """The latest landed item per stripped video ID (any item, valid or not)."""
+def payload_lookup(video_responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The latest landed item per stripped video ID (any item, valid or not).
+
+    With ``wanted`` (a ``video_id`` column), items are first reduced to those
+    IDs, so only matching items are shuffled to find the latest one.
+    """
     items = video_items(video_responses).where(F.col("raw_id").isNotNull())
+    if wanted is not None:
+        ids = wanted.select(F.col("video_id").alias("raw_id")).distinct()
+        items = items.join(ids, "raw_id", "left_semi")
     latest = latest_items(items, "raw_id")
     return latest.withColumnRenamed("raw_id", "payload_id")
 
@@ -275,7 +282,7 @@ def payload_lookup(video_responses: DataFrame) -> DataFrame:
 def video_metadata(search_responses: DataFrame, video_responses: DataFrame) -> DataFrame:
     """Title, uploader and views for every searched video ID that has a landed payload."""
     ids = mentioned_video_ids(search_responses)
-    payloads = payload_lookup(video_responses)
+    payloads = payload_lookup(video_responses, ids)
     joined = ids.join(payloads, ids["video_id"] == payloads["payload_id"])
     return joined.select(
         ids["video_id"],
