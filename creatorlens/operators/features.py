@@ -522,3 +522,37 @@ SELECT CAST(row_number() OVER (ORDER BY perf_ratio DESC, video_id) AS INTEGER) A
 FROM scored
 ORDER BY perf_ratio DESC, video_id
 LIMIT 20"""
+
+
+def _sql_word_list(words) -> str:
+    return ", ".join("'" + w + "'" for w in words)
+
+
+TITLE_FEATURES_SQL = "WITH" + _CLEAN_CTE + """,
+shaped AS (
+    SELECT video_id, title,
+           least(length(title), 250) AS len_capped,
+           len(regexp_extract_all(title, '[^\\s\\p{Z}\\x{1c}-\\x{1f}\\x{85}]+')) AS words,
+           len(regexp_extract_all(title, '[A-Z]')) AS uppers,
+           len(regexp_extract_all(title, '\\p{Nd}')) AS digits,
+           len(regexp_extract_all(title, '!')) AS exclaims,
+           len(regexp_extract_all(title, '\\?')) AS questions,
+           regexp_extract_all(lower(title), '[a-z0-9'']+') AS tokens
+    FROM clean
+)
+SELECT video_id,
+       CAST(len_capped AS INTEGER) AS title_len,
+       CAST(least(words, 60) AS INTEGER) AS title_words,
+       CASE WHEN len_capped > 0 THEN least(1.0, uppers / len_capped) ELSE 0.0 END AS title_upper_ratio,
+       CASE WHEN len_capped > 0 THEN least(1.0, digits / len_capped) ELSE 0.0 END AS title_digit_ratio,
+       CAST(least(exclaims, 10) AS INTEGER) AS title_exclaim_count,
+       CAST(least(questions, 10) AS INTEGER) AS title_question_count,
+       CAST(digits > 0 AS INTEGER) AS title_has_number,
+       CAST(questions > 0 AS INTEGER) AS title_has_question,
+       CAST(exclaims > 0 AS INTEGER) AS title_has_exclaim,
+       CASE WHEN len(tokens) = 0 THEN 0.0
+            ELSE least(1.0, greatest(-1.0,
+                 (len(list_filter(tokens, lambda t: t IN (""" + _sql_word_list(POSITIVE_WORDS) + """)))
+                  - len(list_filter(tokens, lambda t: t IN (""" + _sql_word_list(NEGATIVE_WORDS) + """)))) / len(tokens)))
+       END AS title_sentiment
+FROM shaped"""

@@ -17,6 +17,7 @@ TABLES = ["channels", "videos", "video_snapshots", "fetch_log", "trial_log", "pl
 
 CASES = {
     "clean_feature_input": (features.CLEAN_FEATURE_INPUT_SQL, feature_jobs.clean_feature_input),
+    "title_features": (features.TITLE_FEATURES_SQL, feature_jobs.title_features),
     "publish_and_duration_features": (features.PUBLISH_AND_DURATION_FEATURES_SQL, feature_jobs.publish_and_duration_features),
     "post_publish_features": (features.POST_PUBLISH_FEATURES_SQL, feature_jobs.post_publish_features),
     "channel_scale_features": (features.CHANNEL_SCALE_FEATURES_SQL, feature_jobs.channel_scale_features),
