@@ -290,3 +290,49 @@ def video_metadata(search_responses: DataFrame, video_responses: DataFrame) -> D
         F.coalesce(F.col("channel_title"), F.lit("")).alias("channel_title"),
         F.coalesce(digits_to_long(F.col("view_count_text")), F.lit(0)).cast("long").alias("views"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names); the
+# test suite compares the page readers with it.
+READ_PLAYLIST_ITEMS_SQL = """
+WITH pages AS (
+    SELECT * FROM playlist_pages
+    QUALIFY row_number() OVER (PARTITION BY playlist_id, page ORDER BY fetched_at_utc DESC) = 1
+),
+items AS (
+    SELECT playlist_id, page, unnest(items) AS it, generate_subscripts(items, 1) AS pos FROM pages
+),
+numbered AS (
+    SELECT playlist_id, it.contentDetails.videoId AS video_id,
+           CAST(row_number() OVER (PARTITION BY playlist_id ORDER BY page, pos) - 1 AS INTEGER) AS position
+    FROM items WHERE it.contentDetails.videoId IS NOT NULL
+)
+SELECT playlist_id, 'UC' || substr(playlist_id, 3) AS channel_id, position, video_id
+FROM numbered WHERE position < 200"""
+
+READ_SEARCH_RESULTS_SQL = """
+WITH pages AS (
+    SELECT * FROM search_responses WHERE kind = 'keyword'
+    QUALIFY row_number() OVER (PARTITION BY query_id, anchor_video_id, page ORDER BY fetched_at_utc DESC) = 1
+),
+lowest AS (
+    SELECT query_id, CAST(coalesce(page_info.totalResults, 0) AS BIGINT) AS total_results, q FROM pages
+    QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY page) = 1
+),
+items AS (
+    SELECT query_id, page, unnest(items) AS it, generate_subscripts(items, 1) AS pos FROM pages
+),
+ranked AS (
+    SELECT query_id, it,
+           CAST(row_number() OVER (PARTITION BY query_id ORDER BY page, pos) AS INTEGER) AS rank
+    FROM items WHERE it.id.videoId IS NOT NULL
+)
+SELECT r.query_id, l.q, r.rank, l.total_results, r.it.id.videoId AS video_id, r.it.snippet.channelId AS channel_id,
+       r.it.snippet.channelTitle AS channel_title, r.it.snippet.title AS title,
+       CASE WHEN regexp_full_match(trim(r.it.snippet.publishedAt), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(CAST(trim(r.it.snippet.publishedAt) AS DATE) AS TIMESTAMPTZ)
+            WHEN regexp_full_match(trim(r.it.snippet.publishedAt),
+                 '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})')
+            THEN TRY_CAST(trim(r.it.snippet.publishedAt) AS TIMESTAMPTZ) END AS published_at
+FROM ranked r JOIN lowest l USING (query_id)
+WHERE r.rank <= 50"""

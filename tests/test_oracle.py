@@ -10,10 +10,12 @@ import pandas as pd
 import pytest
 
 from creatorlens.operators import features, growth, outliers, reports, trials
-from creatorlens.plans import feature_jobs, report_jobs
+from creatorlens.plans import feature_jobs, ingest_jobs, report_jobs
+from creatorlens.sources import channel_list, landed
 from tests.conftest import data_dir
 
-TABLES = ["channels", "videos", "video_snapshots", "fetch_log", "trial_log", "planned_uploads"]
+TABLES = ["channels", "videos", "video_snapshots", "fetch_log", "trial_log", "planned_uploads", "channel_list",
+          "playlist_pages", "search_responses"]
 
 CASES = {
     "clean_feature_input": (features.CLEAN_FEATURE_INPUT_SQL, feature_jobs.clean_feature_input),
@@ -46,6 +48,10 @@ CASES = {
     "model_family_summary": (trials.MODEL_FAMILY_SUMMARY_SQL, report_jobs.model_family_summary),
     "top_importances": (trials.TOP_IMPORTANCES_SQL, report_jobs.top_importances),
     "leaderboard": (trials.LEADERBOARD_SQL, report_jobs.leaderboard),
+    "read_channel_list": (channel_list.READ_CHANNEL_LIST_SQL, ingest_jobs.read_channel_list),
+    "classify_channel_refs": (channel_list.CLASSIFY_CHANNEL_REFS_SQL, ingest_jobs.classify_channel_refs),
+    "read_playlist_items": (landed.READ_PLAYLIST_ITEMS_SQL, ingest_jobs.read_playlist_items),
+    "read_search_results": (landed.READ_SEARCH_RESULTS_SQL, ingest_jobs.read_search_results),
 }
 
 
