@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import micros_between
 from creatorlens.operators.reports import recent_videos, top_k
-from creatorlens.sources.channel_list import DEFAULT_HOST, channel_tokens, classify_channel_refs
+from creatorlens.sources.channel_list import (
+    CLASSIFY_SELECT,
+    DEFAULT_HOST,
+    TOKENS_CTE,
+    channel_tokens,
+    classify_channel_refs,
+)
 from creatorlens.sources.landed import (
     channel_batch_times,
     first_items,
@@ -312,3 +318,54 @@ def run_resnapshot(warehouse, video_responses: DataFrame, k: int = 50) -> DataFr
     warehouse.append("video_snapshots", appended.withColumn("ingested_at_utc", stamp))
     warehouse.write("videos", refreshed)
     return appended
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# resolution and the TTL gate at the default as_of (2024-02-01 00:00 UTC) and TTL (12 h).
+_RESOLVED_CTE = (
+    "WITH"
+    + TOKENS_CTE
+    + """,
+refs AS (""" + CLASSIFY_SELECT + """),
+pages AS (
+    SELECT * FROM search_responses WHERE kind = 'channel'
+    QUALIFY row_number() OVER (PARTITION BY query_id, anchor_video_id, page ORDER BY fetched_at_utc DESC) = 1
+),
+sessions AS (SELECT q, query_id, max(fetched_at_utc) AS last_at FROM pages GROUP BY q, query_id),
+chosen AS (
+    SELECT q, query_id FROM sessions QUALIFY row_number() OVER (PARTITION BY q ORDER BY last_at DESC, query_id DESC) = 1
+),
+items AS (
+    SELECT p.q, p.page, unnest(p.items) AS it, generate_subscripts(p.items, 1) AS pos
+    FROM pages p JOIN chosen c ON p.q = c.q AND p.query_id = c.query_id
+),
+found AS (
+    SELECT q, coalesce(it.id.channelId, it.snippet.channelId) AS cid FROM items
+    WHERE coalesce(it.id.channelId, it.snippet.channelId) IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY q ORDER BY page, pos) = 1
+),
+resolved AS (
+    SELECT r.token, r.kind, CASE WHEN r.kind = 'id' THEN r.value ELSE f.cid END AS channel_id
+    FROM refs r LEFT JOIN found f ON r.value = f.q
+)"""
+)
+
+RESOLVE_CHANNELS_SQL = _RESOLVED_CTE + """
+SELECT token, kind, channel_id, channel_id IS NOT NULL AS resolved FROM resolved"""
+
+STALE_CHANNELS_SQL = _RESOLVED_CTE + """,
+ids AS (SELECT DISTINCT channel_id FROM resolved WHERE channel_id IS NOT NULL),
+joined AS (
+    SELECT i.channel_id, l.last_fetched_at_utc, l.channel_id IS NOT NULL AS seen,
+           epoch_us(TIMESTAMPTZ '2024-02-01 00:00:00+00') - epoch_us(l.last_fetched_at_utc) AS age_us
+    FROM ids i LEFT JOIN fetch_log l ON i.channel_id = l.channel_id
+),
+decided AS (
+    SELECT channel_id, last_fetched_at_utc,
+           CASE WHEN NOT seen THEN 'never'
+                WHEN last_fetched_at_utc IS NULL THEN 'unparsable'
+                WHEN age_us > 12 * 3600000000 THEN 'expired'
+                ELSE 'fresh' END AS reason
+    FROM joined
+)
+SELECT channel_id, last_fetched_at_utc, reason <> 'fresh' AS due, reason FROM decided"""

@@ -52,7 +52,7 @@ def classify_channel_refs(tokens: DataFrame, host: str = DEFAULT_HOST) -> DataFr
 # Reference SQL (DuckDB, tables registered as views under their names); the
 # test suite compares the list readers with it.
 _WS = r"[\s\x{0b}\p{Z}\x{1c}-\x{1f}\x{85}]"
-_TOKENS_CTE = f"""
+TOKENS_CTE = f"""
 stripped AS (
     SELECT regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') AS t FROM channel_list
 ),
@@ -61,9 +61,27 @@ tokens AS (
     FROM stripped WHERE t <> '' AND NOT starts_with(t, '#')
 )"""
 
-READ_CHANNEL_LIST_SQL = "WITH" + _TOKENS_CTE + "\nSELECT token FROM tokens"
+READ_CHANNEL_LIST_SQL = "WITH" + TOKENS_CTE + "\nSELECT token FROM tokens"
 
-CLASSIFY_CHANNEL_REFS_SQL = "WITH" + _TOKENS_CTE + f""",
+CLASSIFY_SELECT = f"""
+    SELECT token,
+           CASE WHEN starts_with(token, 'UC') AND length(token) >= 20 THEN 'id'
+                WHEN in_url AND contains(token, '/channel/') AND starts_with(cp, 'UC') AND length(cp) >= 20 THEN 'id'
+                WHEN in_url AND contains(token, '/@') THEN 'handle'
+                ELSE 'name' END AS kind,
+           CASE WHEN starts_with(token, 'UC') AND length(token) >= 20 THEN token
+                WHEN in_url AND contains(token, '/channel/') AND starts_with(cp, 'UC') AND length(cp) >= 20 THEN cp
+                WHEN in_url AND contains(token, '/@') THEN '@' || hp
+                ELSE token END AS value
+    FROM (
+        SELECT DISTINCT token,
+               regexp_replace(regexp_extract(token, '/channel/([^/]*)', 1), '^{_WS}+|{_WS}+$', '', 'g') AS cp,
+               regexp_replace(regexp_extract(token, '/@([^/]*)', 1), '^{_WS}+|{_WS}+$', '', 'g') AS hp,
+               contains(token, '{DEFAULT_HOST}') AS in_url
+        FROM tokens
+    )"""
+
+CLASSIFY_CHANNEL_REFS_SQL = "WITH" + TOKENS_CTE + f""",
 parts AS (
     SELECT DISTINCT token,
            regexp_replace(regexp_extract(token, '/channel/([^/]*)', 1), '^{_WS}+|{_WS}+$', '', 'g') AS cp,

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from creatorlens.operators import features, growth, outliers, reports, trials
+from creatorlens.operators import features, growth, ingest, outliers, reports, trials
 from creatorlens.plans import feature_jobs, ingest_jobs, report_jobs
 from creatorlens.sources import channel_list, landed
 from tests.conftest import data_dir
@@ -52,6 +52,8 @@ CASES = {
     "classify_channel_refs": (channel_list.CLASSIFY_CHANNEL_REFS_SQL, ingest_jobs.classify_channel_refs),
     "read_playlist_items": (landed.READ_PLAYLIST_ITEMS_SQL, ingest_jobs.read_playlist_items),
     "read_search_results": (landed.READ_SEARCH_RESULTS_SQL, ingest_jobs.read_search_results),
+    "resolve_channels": (ingest.RESOLVE_CHANNELS_SQL, ingest_jobs.resolve_channels),
+    "stale_channels": (ingest.STALE_CHANNELS_SQL, ingest_jobs.stale_channels),
 }
 
 
