@@ -336,3 +336,59 @@ SELECT r.query_id, l.q, r.rank, l.total_results, r.it.id.videoId AS video_id, r.
             THEN TRY_CAST(trim(r.it.snippet.publishedAt) AS TIMESTAMPTZ) END AS published_at
 FROM ranked r JOIN lowest l USING (query_id)
 WHERE r.rank <= 50"""
+
+_WS_SQL = r"[\s\x{0b}\p{Z}\x{1c}-\x{1f}\x{85}]"
+_DURATION_SQL = r"P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?"
+_INSTANT_SQL = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})"
+
+
+def _duration_part_sql(i: int) -> str:
+    return f"coalesce(TRY_CAST(nullif(regexp_extract(d, '^{_DURATION_SQL}$', {i}), '') AS DOUBLE), 0.0)"
+
+
+NORMALIZE_VIDEOS_SQL = f"""
+WITH responses AS (
+    SELECT * FROM video_responses QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY fetched_at_utc) = 1
+),
+items AS (
+    SELECT response_id, fetched_at_utc, page, unnest(items) AS it, generate_subscripts(items, 1) - 1 AS pos FROM responses
+),
+fields AS (
+    SELECT *,
+           regexp_replace(it.id, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') AS raw_id,
+           trim(it.snippet.publishedAt) AS p,
+           it.contentDetails.duration AS d,
+           it.statistics.viewCount AS vc, it.statistics.likeCount AS lc, it.statistics.commentCount AS cc
+    FROM items
+),
+parsed AS (
+    SELECT *,
+           coalesce(regexp_full_match(raw_id, '[A-Za-z0-9_-]{{11}}'), false) AS id_ok,
+           CASE WHEN regexp_full_match(p, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(TRY_CAST(p AS DATE) AS TIMESTAMPTZ)
+                WHEN regexp_full_match(p, '{_INSTANT_SQL}') THEN TRY_CAST(p AS TIMESTAMPTZ) END AS pub,
+           CASE WHEN regexp_full_match(d, '{_DURATION_SQL}') AND d <> 'P' AND NOT ends_with(d, 'T')
+                THEN {_duration_part_sql(1)} * 86400 + {_duration_part_sql(2)} * 3600 + {_duration_part_sql(3)} * 60
+                     + {_duration_part_sql(4)} END AS dur,
+           vc IS NULL OR regexp_full_match(vc, '[0-9]+') AS vc_ok,
+           lc IS NULL OR regexp_full_match(lc, '[0-9]+') AS lc_ok,
+           cc IS NULL OR regexp_full_match(cc, '[0-9]+') AS cc_ok
+    FROM fields
+)
+SELECT response_id, CAST(pos AS INTEGER) AS pos,
+       CASE WHEN id_ok THEN raw_id END AS video_id,
+       it.snippet.channelId AS channel_id, it.snippet.title AS title,
+       pub AS published_at, dur AS duration_sec,
+       CASE WHEN vc IS NULL THEN 0 WHEN vc_ok THEN TRY_CAST(vc AS BIGINT) END AS views,
+       CASE WHEN lc IS NULL THEN 0 WHEN lc_ok THEN TRY_CAST(lc AS BIGINT) END AS likes,
+       CASE WHEN cc IS NULL THEN 0 WHEN cc_ok THEN TRY_CAST(cc AS BIGINT) END AS comments,
+       fetched_at_utc, page,
+       id_ok AND pub IS NOT NULL AND dur IS NOT NULL AND vc_ok AND lc_ok AND cc_ok AS valid,
+       CASE WHEN NOT (id_ok AND pub IS NOT NULL AND dur IS NOT NULL AND vc_ok AND lc_ok AND cc_ok) THEN
+           array_to_string(list_filter([
+               CASE WHEN NOT id_ok THEN 'bad_video_id' END,
+               CASE WHEN pub IS NULL THEN 'bad_published_at' END,
+               CASE WHEN dur IS NULL THEN 'bad_duration' END,
+               CASE WHEN NOT vc_ok THEN 'bad_view_count' END,
+               CASE WHEN NOT lc_ok THEN 'bad_like_count' END,
+               CASE WHEN NOT cc_ok THEN 'bad_comment_count' END], lambda x: x IS NOT NULL), ';') END AS reason
+FROM parsed"""

@@ -15,7 +15,7 @@ from creatorlens.sources import channel_list, landed
 from tests.conftest import data_dir
 
 TABLES = ["channels", "videos", "video_snapshots", "fetch_log", "trial_log", "planned_uploads", "channel_list",
-          "playlist_pages", "search_responses"]
+          "playlist_pages", "search_responses", "video_responses"]
 
 CASES = {
     "clean_feature_input": (features.CLEAN_FEATURE_INPUT_SQL, feature_jobs.clean_feature_input),
@@ -53,6 +53,7 @@ CASES = {
     "read_playlist_items": (landed.READ_PLAYLIST_ITEMS_SQL, ingest_jobs.read_playlist_items),
     "read_search_results": (landed.READ_SEARCH_RESULTS_SQL, ingest_jobs.read_search_results),
     "resolve_channels": (ingest.RESOLVE_CHANNELS_SQL, ingest_jobs.resolve_channels),
+    "normalize_videos": (landed.NORMALIZE_VIDEOS_SQL, ingest_jobs.normalize_videos),
     "stale_channels": (ingest.STALE_CHANNELS_SQL, ingest_jobs.stale_channels),
 }
 
@@ -91,23 +92,32 @@ def _rows(records, columns):
     return sorted((tuple(_norm(r[c]) for c in columns) for r in records), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck():
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    base = data_dir("sf0.01")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(base, t + '.parquet')}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return con
 
 
+@pytest.fixture(scope="module")
+def folders():
+    return {"sf0.01": data_dir("sf0.01"), "odd": os.path.join(os.environ["TEST_DATA_DIR"], "odd")}
+
+
+@pytest.fixture(scope="module")
+def ducks(folders):
+    return {k: _duck(v) for k, v in folders.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, duck, name):
+def test_query_matches_reference_sql(spark, ducks, folders, name, scale):
     sql, job = CASES[name]
-    got_df = job(spark, data_dir("sf0.01"))
+    got_df = job(spark, folders[scale])
     columns = got_df.columns
     got = _rows([r.asDict(recursive=True) for r in got_df.collect()], columns)
-    cur = duck.execute(sql)
+    cur = ducks[scale].execute(sql)
     names = [d[0] for d in cur.description]
     want = _rows([dict(zip(names, row)) for row in cur.fetchall()], columns)
     assert len(got) == len(want)
