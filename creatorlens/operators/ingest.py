@@ -33,6 +33,7 @@ from creatorlens.sources.landed import (
     latest_items,
     playlist_items,
     search_pages,
+    NORMALIZE_VIDEOS_SQL,
     valid_video_rows,
     video_items,
 )
@@ -369,3 +370,39 @@ decided AS (
     FROM joined
 )
 SELECT channel_id, last_fetched_at_utc, reason <> 'fresh' AS due, reason FROM decided"""
+
+_VALID_BATCH_CTE = (
+    "WITH normalized AS (" + NORMALIZE_VIDEOS_SQL + """),
+valid AS (SELECT * FROM normalized WHERE valid),
+batch_times AS (SELECT channel_id, min(fetched_at_utc) AS batch_at FROM valid GROUP BY channel_id)"""
+)
+
+APPEND_SNAPSHOTS_SQL = _VALID_BATCH_CTE + """,
+firsts AS (
+    SELECT * FROM valid
+    QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY fetched_at_utc, page, pos, response_id) = 1
+),
+candidates AS (
+    SELECT f.video_id, f.channel_id, b.batch_at AS snapshot_at_utc, f.views, f.likes, f.comments
+    FROM firsts f LEFT JOIN batch_times b ON f.channel_id IS NOT DISTINCT FROM b.channel_id
+)
+SELECT c.* FROM candidates c
+WHERE NOT EXISTS (
+    SELECT 1 FROM video_snapshots s WHERE s.video_id = c.video_id AND s.snapshot_at_utc = c.snapshot_at_utc
+)"""
+
+UPSERT_VIDEOS_SQL = _VALID_BATCH_CTE + """,
+lasts AS (
+    SELECT * FROM valid
+    QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY fetched_at_utc DESC, page DESC, pos DESC,
+                                                           response_id DESC) = 1
+),
+batch AS (
+    SELECT l.video_id, l.channel_id, l.title, l.published_at, l.duration_sec, l.views, l.likes, l.comments,
+           b.batch_at AS fetched_at_utc
+    FROM lasts l LEFT JOIN batch_times b ON l.channel_id IS NOT DISTINCT FROM b.channel_id
+)
+SELECT video_id, channel_id, title, published_at, duration_sec, views, likes, comments, fetched_at_utc
+FROM videos WHERE video_id NOT IN (SELECT video_id FROM batch)
+UNION ALL
+SELECT * FROM batch"""

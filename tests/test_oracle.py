@@ -54,6 +54,8 @@ CASES = {
     "read_search_results": (landed.READ_SEARCH_RESULTS_SQL, ingest_jobs.read_search_results),
     "resolve_channels": (ingest.RESOLVE_CHANNELS_SQL, ingest_jobs.resolve_channels),
     "normalize_videos": (landed.NORMALIZE_VIDEOS_SQL, ingest_jobs.normalize_videos),
+    "append_snapshots": (ingest.APPEND_SNAPSHOTS_SQL, ingest_jobs.append_snapshots),
+    "upsert_videos": (ingest.UPSERT_VIDEOS_SQL, ingest_jobs.upsert_videos),
     "stale_channels": (ingest.STALE_CHANNELS_SQL, ingest_jobs.stale_channels),
 }
 
