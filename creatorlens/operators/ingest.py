@@ -406,3 +406,47 @@ SELECT video_id, channel_id, title, published_at, duration_sec, views, likes, co
 FROM videos WHERE video_id NOT IN (SELECT video_id FROM batch)
 UNION ALL
 SELECT * FROM batch"""
+
+INGEST_CHANNEL_PAYLOADS_SQL = """
+WITH latest AS (
+    SELECT * FROM channel_responses
+    QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY fetched_at_utc DESC) = 1
+),
+fresh AS (
+    SELECT channel_id, items[1].snippet.title AS title,
+           CASE WHEN regexp_full_match(items[1].statistics.subscriberCount, '[0-9]+')
+                THEN TRY_CAST(items[1].statistics.subscriberCount AS BIGINT) END AS subscriber_count,
+           CASE WHEN regexp_full_match(items[1].statistics.viewCount, '[0-9]+')
+                THEN TRY_CAST(items[1].statistics.viewCount AS BIGINT) END AS view_count,
+           CASE WHEN regexp_full_match(items[1].statistics.videoCount, '[0-9]+')
+                THEN TRY_CAST(items[1].statistics.videoCount AS BIGINT) END AS video_count,
+           fetched_at_utc
+    FROM latest WHERE len(items) > 0
+)
+SELECT channel_id, title, subscriber_count, view_count, video_count, fetched_at_utc
+FROM channels WHERE channel_id NOT IN (SELECT channel_id FROM fresh)
+UNION ALL
+SELECT * FROM fresh"""
+
+NEW_UPLOADS_SQL = """
+WITH pages AS (
+    SELECT * FROM playlist_pages
+    QUALIFY row_number() OVER (PARTITION BY playlist_id, page ORDER BY fetched_at_utc DESC) = 1
+),
+items AS (
+    SELECT playlist_id, page, unnest(items) AS it, generate_subscripts(items, 1) AS pos FROM pages
+),
+listed AS (
+    SELECT playlist_id, 'UC' || substr(playlist_id, 3) AS channel_id, it.contentDetails.videoId AS video_id,
+           CAST(row_number() OVER (PARTITION BY playlist_id ORDER BY page, pos) - 1 AS INTEGER) AS position
+    FROM items WHERE it.contentDetails.videoId IS NOT NULL
+),
+stops AS (
+    SELECT l.playlist_id, min(l.position) AS stop
+    FROM listed l JOIN (SELECT DISTINCT channel_id, video_id FROM videos) v
+         ON l.channel_id = v.channel_id AND l.video_id = v.video_id
+    GROUP BY l.playlist_id
+)
+SELECT l.playlist_id, l.channel_id, l.position, l.video_id
+FROM listed l LEFT JOIN stops s USING (playlist_id)
+WHERE (s.stop IS NULL OR l.position < s.stop) AND l.position < 200"""

@@ -18,6 +18,7 @@ from creatorlens.functions.columns import days_between, digits_to_long, iso_inst
 from creatorlens.functions.text import phrases, title_to_query as title_query_expr, title_tokens
 from creatorlens.operators.reports import top_k
 from creatorlens.sources.landed import (
+    READ_SEARCH_RESULTS_SQL,
     latest_items,
     number_page_items,
     payload_lookup,
@@ -297,3 +298,12 @@ def related_videos(search_responses: DataFrame, video_responses: DataFrame, k: i
     )
     failed = queries.where(F.col("query").isNull()).select("query_id", "anchor", "reason")
     return out, failed
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+DISCOVERED_CHANNELS_SQL = "WITH hits AS (" + READ_SEARCH_RESULTS_SQL + """)
+SELECT query_id, coalesce(channel_id, '') AS channel_id, coalesce(channel_title, '') AS channel_title,
+       count(*) AS hits, arg_min(title, rank) AS sample_title
+FROM hits
+WHERE coalesce(channel_id, '') <> ''
+GROUP BY ALL"""

@@ -392,3 +392,34 @@ SELECT response_id, CAST(pos AS INTEGER) AS pos,
                CASE WHEN NOT lc_ok THEN 'bad_like_count' END,
                CASE WHEN NOT cc_ok THEN 'bad_comment_count' END], lambda x: x IS NOT NULL), ';') END AS reason
 FROM parsed"""
+
+NORMALIZE_WITH_RATIOS_SQL = "WITH normalized AS (" + NORMALIZE_VIDEOS_SQL + """)
+SELECT response_id, pos, video_id, views, likes, comments, duration_sec, published_at,
+       CASE WHEN views = 0 THEN 0.0 ELSE likes / views END AS like_ratio,
+       CASE WHEN views = 0 THEN 0.0 ELSE (likes + comments) / views END AS engagement
+FROM normalized WHERE valid"""
+
+VIDEO_METADATA_SQL = f"""
+WITH ids AS (
+    SELECT DISTINCT video_id FROM (
+        SELECT regexp_replace(unnest(items).id.videoId, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') AS video_id FROM search_responses
+        UNION ALL
+        SELECT regexp_replace(anchor_video_id, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') FROM search_responses
+    ) WHERE regexp_full_match(video_id, '[A-Za-z0-9_-]{{11}}')
+),
+responses AS (
+    SELECT * FROM video_responses QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY fetched_at_utc) = 1
+),
+items AS (
+    SELECT response_id, fetched_at_utc, page, unnest(items) AS it, generate_subscripts(items, 1) - 1 AS pos FROM responses
+),
+latest AS (
+    SELECT regexp_replace(it.id, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') AS pid, it FROM items
+    WHERE it.id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY regexp_replace(it.id, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')
+                               ORDER BY fetched_at_utc DESC, page DESC, pos DESC, response_id DESC) = 1
+)
+SELECT i.video_id, coalesce(l.it.snippet.title, '') AS title, coalesce(l.it.snippet.channelTitle, '') AS channel_title,
+       CAST(CASE WHEN regexp_full_match(l.it.statistics.viewCount, '[0-9]+') THEN TRY_CAST(l.it.statistics.viewCount AS BIGINT)
+                 ELSE 0 END AS BIGINT) AS views
+FROM ids i JOIN latest l ON i.video_id = l.pid"""

@@ -9,13 +9,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from creatorlens.operators import features, growth, ingest, outliers, reports, trials
-from creatorlens.plans import feature_jobs, ingest_jobs, report_jobs
+from creatorlens.operators import features, growth, ingest, keywords, outliers, reports, trials
+from creatorlens.plans import feature_jobs, ingest_jobs, keyword_jobs, report_jobs
 from creatorlens.sources import channel_list, landed
 from tests.conftest import data_dir
 
 TABLES = ["channels", "videos", "video_snapshots", "fetch_log", "trial_log", "planned_uploads", "channel_list",
-          "playlist_pages", "search_responses", "video_responses"]
+          "playlist_pages", "search_responses", "video_responses", "channel_responses"]
 
 CASES = {
     "clean_feature_input": (features.CLEAN_FEATURE_INPUT_SQL, feature_jobs.clean_feature_input),
@@ -56,6 +56,11 @@ CASES = {
     "normalize_videos": (landed.NORMALIZE_VIDEOS_SQL, ingest_jobs.normalize_videos),
     "append_snapshots": (ingest.APPEND_SNAPSHOTS_SQL, ingest_jobs.append_snapshots),
     "upsert_videos": (ingest.UPSERT_VIDEOS_SQL, ingest_jobs.upsert_videos),
+    "ingest_channel_payloads": (ingest.INGEST_CHANNEL_PAYLOADS_SQL, ingest_jobs.ingest_channel_payloads),
+    "new_uploads": (ingest.NEW_UPLOADS_SQL, ingest_jobs.new_uploads),
+    "normalize_with_ratios": (landed.NORMALIZE_WITH_RATIOS_SQL, ingest_jobs.normalize_with_ratios),
+    "video_metadata": (landed.VIDEO_METADATA_SQL, ingest_jobs.video_metadata),
+    "discovered_channels": (keywords.DISCOVERED_CHANNELS_SQL, keyword_jobs.discovered_channels),
     "stale_channels": (ingest.STALE_CHANNELS_SQL, ingest_jobs.stale_channels),
 }
 
