@@ -307,3 +307,131 @@ SELECT query_id, coalesce(channel_id, '') AS channel_id, coalesce(channel_title,
 FROM hits
 WHERE coalesce(channel_id, '') <> ''
 GROUP BY ALL"""
+
+_WS_SQL = r"[\s\x{0b}\p{Z}\x{1c}-\x{1f}\x{85}]"
+_INSTANT_SQL = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})"
+
+_MERGED_CTE = "hits AS (" + READ_SEARCH_RESULTS_SQL + """),
+anchors AS (SELECT query_id, video_id AS anchor, min(rank) AS anchor_rank FROM hits WHERE rank <= 2 GROUP BY ALL),
+rpages AS (
+    SELECT * FROM search_responses WHERE kind = 'related'
+    QUALIFY row_number() OVER (PARTITION BY query_id, anchor_video_id, page ORDER BY fetched_at_utc DESC) = 1
+),
+ritems AS (
+    SELECT query_id, anchor_video_id AS anchor, page, unnest(items) AS it, generate_subscripts(items, 1) AS pos FROM rpages
+),
+rel AS (
+    SELECT query_id, anchor, it.id.videoId AS related,
+           row_number() OVER (PARTITION BY query_id, anchor ORDER BY page, pos) AS rank
+    FROM ritems WHERE it.id.videoId IS NOT NULL AND it.id.videoId <> anchor
+),
+related AS (SELECT r.*, a.anchor_rank FROM rel r JOIN anchors a USING (query_id, anchor) WHERE r.rank <= 10),
+unioned AS (
+    SELECT query_id, video_id, 0 AS g, rank AS a, 0 AS r, 'seed' AS origin, CAST(NULL AS VARCHAR) AS anchor FROM hits
+    UNION ALL
+    SELECT query_id, related, 1, anchor_rank, rank, 'related', anchor FROM related
+),
+firsts AS (
+    SELECT * FROM unioned QUALIFY row_number() OVER (PARTITION BY query_id, video_id ORDER BY g, a, r) = 1
+),
+merged AS (
+    SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY g, a, r, video_id) AS INTEGER) AS pos,
+           video_id, origin, anchor
+    FROM firsts
+)"""
+
+MERGE_SEED_AND_RELATED_SQL = "WITH " + _MERGED_CTE + "\nSELECT * FROM merged WHERE pos <= 50"
+
+_ROWS_CTE = _MERGED_CTE + f""",
+responses AS (
+    SELECT * FROM video_responses QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY fetched_at_utc) = 1
+),
+items AS (
+    SELECT response_id, fetched_at_utc, page, unnest(items) AS it, generate_subscripts(items, 1) - 1 AS pos FROM responses
+),
+latest AS (
+    SELECT regexp_replace(it.id, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') AS pid, it FROM items
+    WHERE it.id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY regexp_replace(it.id, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')
+                               ORDER BY fetched_at_utc DESC, page DESC, pos DESC, response_id DESC) = 1
+),
+described AS (
+    SELECT m.query_id, m.video_id, l.it, trim(l.it.snippet.publishedAt) AS p FROM merged m JOIN latest l ON m.video_id = l.pid
+    WHERE m.pos <= 50
+),
+typed AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(p, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(TRY_CAST(p AS DATE) AS TIMESTAMPTZ)
+                WHEN regexp_full_match(p, '{_INSTANT_SQL}') THEN TRY_CAST(p AS TIMESTAMPTZ) END AS published_at,
+           CAST(CASE WHEN regexp_full_match(it.statistics.viewCount, '[0-9]+') THEN TRY_CAST(it.statistics.viewCount AS BIGINT)
+                     ELSE 0 END AS BIGINT) AS views
+    FROM described
+),
+kw_rows AS (
+    SELECT query_id, video_id, it.snippet.channelId AS channel_id, coalesce(it.snippet.title, '') AS title,
+           coalesce(it.snippet.channelTitle, '') AS uploader, published_at, views,
+           CASE WHEN it.statistics.likeCount IS NULL THEN NULL
+                WHEN regexp_full_match(it.statistics.likeCount, '[0-9]+') THEN TRY_CAST(it.statistics.likeCount AS BIGINT)
+                ELSE 0 END AS likes,
+           CASE WHEN it.statistics.commentCount IS NULL THEN NULL
+                WHEN regexp_full_match(it.statistics.commentCount, '[0-9]+') THEN TRY_CAST(it.statistics.commentCount AS BIGINT)
+                ELSE 0 END AS comments,
+           CASE WHEN published_at IS NOT NULL THEN greatest((epoch_us(TIMESTAMPTZ '2024-02-01 00:00:00+00')
+                - epoch_us(published_at)) / 86400000000.0, 1.0) END AS age_days,
+           it.snippet.tags AS tags
+    FROM typed
+)"""
+
+KEYWORD_VIDEO_ROWS_SQL = "WITH " + _ROWS_CTE + """
+SELECT query_id, video_id, channel_id, title, uploader, published_at, views, likes, comments, age_days,
+       views / age_days AS views_per_day
+FROM kw_rows"""
+
+TOP_KEYWORD_VIDEOS_SQL = "WITH " + _ROWS_CTE + """
+SELECT query_id, rank, video_id, title, views, views_per_day, age_days FROM (
+    SELECT *, views / age_days AS views_per_day,
+           CAST(row_number() OVER (PARTITION BY query_id ORDER BY views / age_days DESC NULLS LAST, video_id) AS INTEGER)
+               AS rank
+    FROM kw_rows)
+WHERE rank <= 25"""
+
+TAG_FREQUENCY_SQL = "WITH " + _ROWS_CTE + """,
+tag_rows AS (SELECT query_id, lower(unnest(tags)) AS tag FROM kw_rows WHERE tags IS NOT NULL),
+counted AS (SELECT query_id, tag, count(*) AS count FROM tag_rows WHERE tag IS NOT NULL GROUP BY ALL)
+SELECT query_id, rank, tag, count FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY count DESC, tag) AS INTEGER) AS rank FROM counted)
+WHERE rank <= 50"""
+
+PHRASE_FREQUENCY_SQL = "WITH " + _ROWS_CTE + """,
+toks AS (SELECT query_id, regexp_extract_all(lower(title), '[a-z0-9'']+') AS t FROM kw_rows),
+grams AS (
+    SELECT query_id, unnest(list_concat(
+        list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1]),
+        list_transform(range(1, len(t) - 1), lambda i: t[i] || ' ' || t[i + 1] || ' ' || t[i + 2]))) AS phrase
+    FROM toks
+),
+counted AS (SELECT query_id, phrase, count(*) AS count FROM grams GROUP BY ALL)
+SELECT query_id, rank, phrase, count FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY count DESC, phrase) AS INTEGER) AS rank FROM counted)
+WHERE rank <= 50"""
+
+OPPORTUNITY_SCORE_SQL = "WITH " + _ROWS_CTE + """,
+kpages AS (
+    SELECT * FROM search_responses WHERE kind = 'keyword'
+    QUALIFY row_number() OVER (PARTITION BY query_id, anchor_video_id, page ORDER BY fetched_at_utc DESC) = 1
+),
+totals AS (
+    SELECT query_id, CAST(coalesce(page_info.totalResults, 0) AS BIGINT) AS total_results, q FROM kpages
+    QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY page) = 1
+),
+per AS (SELECT query_id, count(*) AS videos, median(views / age_days) AS median_vpd FROM kw_rows GROUP BY query_id),
+scored AS (
+    SELECT t.query_id, t.q, t.total_results, coalesce(p.videos, 0) AS videos, p.median_vpd,
+           CASE WHEN t.total_results > 1 AND p.median_vpd IS NOT NULL THEN p.median_vpd / log10(t.total_results) END
+               AS opportunity
+    FROM totals t LEFT JOIN per p USING (query_id)
+)
+SELECT query_id, q, total_results, videos, median_vpd, opportunity,
+       CASE WHEN opportunity IS NULL THEN '—' WHEN opportunity < 100 THEN 'Low' WHEN opportunity < 300 THEN 'Medium'
+            WHEN opportunity < 800 THEN 'High' ELSE 'Very high' END AS label
+FROM scored"""

@@ -61,6 +61,12 @@ CASES = {
     "normalize_with_ratios": (landed.NORMALIZE_WITH_RATIOS_SQL, ingest_jobs.normalize_with_ratios),
     "video_metadata": (landed.VIDEO_METADATA_SQL, ingest_jobs.video_metadata),
     "discovered_channels": (keywords.DISCOVERED_CHANNELS_SQL, keyword_jobs.discovered_channels),
+    "merge_seed_and_related": (keywords.MERGE_SEED_AND_RELATED_SQL, keyword_jobs.merge_seed_and_related),
+    "keyword_video_rows": (keywords.KEYWORD_VIDEO_ROWS_SQL, keyword_jobs.keyword_video_rows),
+    "top_keyword_videos": (keywords.TOP_KEYWORD_VIDEOS_SQL, keyword_jobs.top_keyword_videos),
+    "tag_frequency": (keywords.TAG_FREQUENCY_SQL, keyword_jobs.tag_frequency),
+    "phrase_frequency": (keywords.PHRASE_FREQUENCY_SQL, keyword_jobs.phrase_frequency),
+    "opportunity_score": (keywords.OPPORTUNITY_SCORE_SQL, keyword_jobs.opportunity_score),
     "stale_channels": (ingest.STALE_CHANNELS_SQL, ingest_jobs.stale_channels),
 }
 
