@@ -556,3 +556,83 @@ SELECT video_id,
                   - len(list_filter(tokens, lambda t: t IN (""" + _sql_word_list(NEGATIVE_WORDS) + """)))) / len(tokens)))
        END AS title_sentiment
 FROM shaped"""
+
+ROLLING_CONTENT_ENGAGEMENT_SQL = "WITH" + _CLEAN_CTE + """,
+shaped AS (SELECT *, CAST(least(length(title), 250) AS DOUBLE) AS title_len FROM ratios)
+SELECT video_id,
+       CASE WHEN count(duration_sec) OVER w = 10 THEN avg(duration_sec) OVER w END AS ch_roll_avg_duration,
+       CASE WHEN count(title_len) OVER w = 10 THEN avg(title_len) OVER w END AS ch_roll_avg_title_len,
+       CASE WHEN count(is_short) OVER w = 10 THEN avg(CAST(is_short AS DOUBLE)) OVER w END AS ch_roll_short_rate,
+       CASE WHEN count(like_ratio) OVER w = 10 THEN avg(like_ratio) OVER w END AS ch_roll_avg_like_ratio,
+       CASE WHEN count(comment_ratio) OVER w = 10 THEN avg(comment_ratio) OVER w END AS ch_roll_avg_comment_ratio,
+       CASE WHEN count(engagement) OVER w = 10 THEN avg(engagement) OVER w END AS ch_roll_avg_engagement
+FROM shaped
+WINDOW w AS (PARTITION BY channel_id ORDER BY published_at, video_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)"""
+
+ROLLING_GAP_STATS_SQL = "WITH" + _CLEAN_CTE + """,
+gaps AS (
+    SELECT *,
+           CASE WHEN lag(published_at) OVER o IS NOT NULL
+                THEN least(greatest((epoch_us(published_at) - epoch_us(lag(published_at) OVER o)) / 86400000000.0, 0.0), 365.0)
+           END AS gap
+    FROM clean WINDOW o AS (PARTITION BY channel_id ORDER BY published_at, video_id)
+)
+SELECT video_id,
+       CASE WHEN count(gap) OVER w = 10 THEN avg(gap) OVER w END AS ch_roll_avg_gap_days,
+       CASE WHEN count(gap) OVER w = 10 THEN stddev_samp(gap) OVER w END AS ch_roll_std_gap_days
+FROM gaps
+WINDOW w AS (PARTITION BY channel_id ORDER BY published_at, video_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)"""
+
+ROLLING_SLOPE_SQL = "WITH" + _CLEAN_CTE + """,
+numbered AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY channel_id ORDER BY published_at, video_id) AS DOUBLE) AS x FROM clean
+)
+SELECT video_id,
+       CASE WHEN count(views) OVER w = 10 THEN regr_slope(CAST(views AS DOUBLE), x) OVER w END AS ch_trend_slope
+FROM numbered
+WINDOW w AS (PARTITION BY channel_id ORDER BY published_at, video_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)"""
+
+_SPLIT_CTE = PERFORMANCE_TARGET_SQL.replace(
+    "SELECT b.video_id, b.channel_id, b.views, b.baseline_views,",
+    "SELECT b.video_id, b.channel_id, b.published_at, b.views, b.baseline_views,",
+)
+_TIME_SPLIT_CTE = "WITH target AS (" + _SPLIT_CTE + """),
+positioned AS (
+    SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY published_at, video_id) - 1 AS i,
+           count(*) OVER (PARTITION BY channel_id) AS n
+    FROM target
+),
+split AS (SELECT *, n > 1 AND i * 5 >= 4 * (n - 1) AS is_test FROM positioned)"""
+
+SPLIT_BY_TIME_SQL = _TIME_SPLIT_CTE + "\nSELECT video_id, channel_id, is_test FROM split"
+
+BASELINE_PREDICTOR_METRICS_SQL = _TIME_SPLIT_CTE + """
+SELECT avg(abs(views - greatest(0.0, baseline_views))) AS MAE_views,
+       avg(abs(greatest(views, 1.0) - greatest(greatest(0.0, baseline_views), 1.0)) / greatest(views, 1.0)) AS MAPE_views,
+       avg(abs(perf_ratio - 1.0)) AS MAE_ratio,
+       avg(abs(greatest(perf_ratio, 1e-6) - 1.0) / greatest(perf_ratio, 1e-6)) AS MAPE_ratio
+FROM split WHERE is_test"""
+
+EVALUATION_PROFILE_SQL = _TIME_SPLIT_CTE + """
+SELECT count(*) FILTER (WHERE is_test) AS test_rows,
+       count(DISTINCT channel_id) FILTER (WHERE NOT is_test) AS train_channels,
+       count(DISTINCT channel_id) FILTER (WHERE is_test) AS test_channels,
+       avg(CAST(views AS DOUBLE)) FILTER (WHERE is_test) AS mean_views_test,
+       median(CAST(views AS DOUBLE)) FILTER (WHERE is_test) AS median_views_test,
+       avg(baseline_views) FILTER (WHERE is_test) AS mean_baseline_views,
+       median(baseline_views) FILTER (WHERE is_test) AS median_baseline_views,
+       CASE WHEN avg(baseline_views) FILTER (WHERE is_test) > 0
+            THEN avg(abs(views - greatest(0.0, baseline_views))) FILTER (WHERE is_test)
+                 / avg(baseline_views) FILTER (WHERE is_test) END AS mae_over_mean_baseline
+FROM split"""
+
+EVEN_SAMPLE_SQL = _TIME_SPLIT_CTE + """,
+ordered AS (
+    SELECT video_id, channel_id, row_number() OVER (ORDER BY channel_id, published_at, video_id) - 1 AS j,
+           count(*) OVER () AS n
+    FROM split WHERE is_test
+),
+sized AS (SELECT *, least(n, 2000) AS m FROM ordered)
+SELECT video_id, channel_id, CAST(j AS BIGINT) AS j FROM sized
+WHERE (m = 1 AND j = 0)
+   OR (m > 1 AND (CAST(ceil(j * (m - 1) / (n - 1)) AS BIGINT) * (n - 1)) // (m - 1) = j)"""

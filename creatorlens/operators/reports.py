@@ -298,3 +298,6 @@ grouped AS (
 SELECT channel_id, bucket, views, uploads, titles,
        array_to_string(list_slice(titles, 1, 5), '<br>') || CASE WHEN len(titles) > 5 THEN '<br>...' ELSE '' END AS preview
 FROM grouped"""
+
+EXPORT_RAW_CSV_SQL = """
+SELECT video_id, channel_id, title, published_at AS published, duration_sec, views, likes, comments FROM videos"""

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from creatorlens.operators import features, growth, ingest, keywords, outliers, reports, trials
-from creatorlens.plans import feature_jobs, ingest_jobs, keyword_jobs, report_jobs
+from creatorlens.plans import feature_jobs, ingest_jobs, keyword_jobs, model_jobs, report_jobs
 from creatorlens.sources import channel_list, landed
 from tests.conftest import data_dir
 
@@ -29,6 +29,14 @@ CASES = {
     "channel_clocks": (features.CHANNEL_CLOCKS_SQL, feature_jobs.channel_clocks),
     "performance_target": (features.PERFORMANCE_TARGET_SQL, feature_jobs.performance_target),
     "top_outperformers": (features.TOP_OUTPERFORMERS_SQL, feature_jobs.top_outperformers),
+    "rolling_content_engagement": (features.ROLLING_CONTENT_ENGAGEMENT_SQL, feature_jobs.rolling_content_engagement),
+    "rolling_gap_stats": (features.ROLLING_GAP_STATS_SQL, feature_jobs.rolling_gap_stats),
+    "rolling_slope": (features.ROLLING_SLOPE_SQL, feature_jobs.rolling_slope),
+    "split_by_time": (features.SPLIT_BY_TIME_SQL, model_jobs.split_by_time),
+    "baseline_predictor_metrics": (features.BASELINE_PREDICTOR_METRICS_SQL, model_jobs.baseline_predictor_metrics),
+    "evaluation_profile": (features.EVALUATION_PROFILE_SQL, model_jobs.evaluation_profile),
+    "even_sample": (features.EVEN_SAMPLE_SQL, model_jobs.even_sample),
+    "export_raw_csv": (reports.EXPORT_RAW_CSV_SQL, report_jobs.export_raw_csv),
     "engagement_ratios": (reports.ENGAGEMENT_RATIOS_SQL, report_jobs.engagement_ratios),
     "videos_in_preset_range": (reports.VIDEOS_IN_PRESET_RANGE_SQL, report_jobs.videos_in_preset_range),
     "upload_cadence": (reports.UPLOAD_CADENCE_SQL, report_jobs.upload_cadence),
