@@ -151,3 +151,98 @@ def topic_graph(edges: DataFrame, capped: DataFrame) -> DataFrame:
         .where(F.array_contains("_k", F.col("src")) & F.array_contains("_k", F.col("dst")))
         .select("query_id", "src", "dst", "weight")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) at the
+# defaults: min_views 0, max_nodes 250, colour by channel.
+def _graph_cte() -> str:
+    from creatorlens.operators.keywords import ROWS_CTE
+    from creatorlens.sources.landed import VIDEO_METADATA_SQL
+
+    return "WITH " + ROWS_CTE + """,
+meta AS (""" + VIDEO_METADATA_SQL + """),
+ids AS (
+    SELECT query_id, video_id FROM kw_rows
+    UNION SELECT query_id, anchor FROM related
+    UNION SELECT query_id, related FROM related
+),
+nodes AS (
+    SELECT i.query_id, i.video_id,
+           CASE WHEN r.video_id IS NOT NULL THEN r.title WHEN m.video_id IS NOT NULL THEN m.title ELSE i.video_id END AS title,
+           CASE WHEN r.video_id IS NOT NULL THEN r.uploader WHEN m.video_id IS NOT NULL THEN m.channel_title ELSE '—' END
+               AS uploader,
+           CAST(CASE WHEN r.video_id IS NOT NULL THEN r.views WHEN m.video_id IS NOT NULL THEN m.views ELSE 0 END AS BIGINT)
+               AS views,
+           CASE WHEN r.video_id IS NOT NULL THEN 'rows' WHEN m.video_id IS NOT NULL THEN 'metadata' ELSE 'none' END AS source
+    FROM ids i
+    LEFT JOIN kw_rows r ON r.query_id = i.query_id AND r.video_id = i.video_id
+    LEFT JOIN meta m ON m.video_id = i.video_id
+),
+members AS (
+    SELECT r.query_id, r.anchor, r.rank, r.related FROM related r
+    JOIN nodes n ON n.query_id = r.query_id AND n.video_id = r.related
+    WHERE r.related <> r.anchor
+),
+anchor_edges AS (
+    SELECT DISTINCT m.query_id, least(m.anchor, m.related) AS src, greatest(m.anchor, m.related) AS dst
+    FROM members m JOIN nodes n ON n.query_id = m.query_id AND n.video_id = m.anchor
+),
+shared AS (
+    SELECT a.query_id, least(a.related, b.related) AS src, greatest(a.related, b.related) AS dst
+    FROM members a JOIN members b ON a.query_id = b.query_id AND a.anchor = b.anchor AND a.rank < b.rank
+    WHERE a.related <> b.related
+),
+edges AS (
+    SELECT query_id, src, dst, CAST(sum(w) AS BIGINT) AS weight
+    FROM (SELECT *, 1 AS w FROM anchor_edges UNION ALL SELECT *, 1 AS w FROM shared)
+    GROUP BY query_id, src, dst
+),
+ends AS (SELECT query_id, src AS v, dst AS nb FROM edges UNION ALL SELECT query_id, dst, src FROM edges),
+degrees AS (SELECT query_id, v AS video_id, count(DISTINCT nb) AS degree FROM ends GROUP BY ALL),
+capped AS (
+    SELECT n.query_id, n.video_id, CAST(coalesce(d.degree, 0) AS BIGINT) AS degree,
+           row_number() OVER (PARTITION BY n.query_id ORDER BY coalesce(d.degree, 0) DESC, n.video_id) <= 250 AS kept
+    FROM nodes n LEFT JOIN degrees d ON d.query_id = n.query_id AND d.video_id = n.video_id
+),
+capped_flags AS (
+    SELECT *, sum(CAST(kept AS INTEGER)) OVER (PARTITION BY query_id) < 5 AS too_small FROM capped
+),
+phrase_counts AS (
+    SELECT query_id, phrase, count(*) AS count FROM (
+        SELECT query_id, unnest(list_concat(
+            list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1]),
+            list_transform(range(1, len(t) - 1), lambda i: t[i] || ' ' || t[i + 1] || ' ' || t[i + 2]))) AS phrase
+        FROM (SELECT query_id, regexp_extract_all(lower(title), '[a-z0-9'']+') AS t FROM kw_rows))
+    GROUP BY ALL
+),
+node_bigrams AS (
+    SELECT query_id, video_id, unnest(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS phrase,
+           unnest(range(1, len(t))) AS p
+    FROM (SELECT query_id, video_id, regexp_extract_all(lower(title), '[a-z0-9'']+') AS t FROM nodes)
+),
+top_phrase AS (
+    SELECT n.query_id, n.video_id, coalesce(f.phrase, '—') AS top_phrase FROM nodes n
+    LEFT JOIN (
+        SELECT b.query_id, b.video_id, b.phrase FROM node_bigrams b
+        JOIN phrase_counts c ON c.query_id = b.query_id AND c.phrase = b.phrase AND c.count >= 2
+        QUALIFY row_number() OVER (PARTITION BY b.query_id, b.video_id ORDER BY b.p) = 1
+    ) f ON f.query_id = n.query_id AND f.video_id = n.video_id
+)"""
+
+
+_GRAPH_CTE = _graph_cte()
+
+GRAPH_NODES_SQL = _GRAPH_CTE + "\nSELECT query_id, video_id, title, uploader, views, source FROM nodes"
+NODES_MISSING_METADATA_SQL = _GRAPH_CTE + "\nSELECT query_id, video_id FROM nodes WHERE source <> 'rows'"
+TOPIC_GRAPH_EDGES_SQL = _GRAPH_CTE + "\nSELECT query_id, src, dst, weight FROM edges"
+CAP_GRAPH_BY_DEGREE_SQL = _GRAPH_CTE + "\nSELECT query_id, video_id, degree, kept, too_small FROM capped_flags"
+TOPIC_GRAPH_SQL = _GRAPH_CTE + """
+SELECT e.query_id, e.src, e.dst, e.weight FROM edges e
+JOIN capped s ON s.query_id = e.query_id AND s.video_id = e.src AND s.kept
+JOIN capped d ON d.query_id = e.query_id AND d.video_id = e.dst AND d.kept"""
+NODE_TOP_PHRASE_SQL = _GRAPH_CTE + "\nSELECT query_id, video_id, top_phrase FROM top_phrase"
+NODE_ATTRIBUTES_SQL = _GRAPH_CTE + """
+SELECT n.query_id, n.video_id, n.uploader AS "group",
+       CAST(dense_rank() OVER (PARTITION BY n.query_id ORDER BY n.uploader) - 1 AS INTEGER) AS group_index,
+       least(greatest(2.0 * ln(1 + n.views), 8.0), 35.0) AS size
+FROM nodes n JOIN capped c ON c.query_id = n.query_id AND c.video_id = n.video_id AND c.kept"""

@@ -342,7 +342,7 @@ merged AS (
 
 MERGE_SEED_AND_RELATED_SQL = "WITH " + _MERGED_CTE + "\nSELECT * FROM merged WHERE pos <= 50"
 
-_ROWS_CTE = _MERGED_CTE + f""",
+ROWS_CTE = _MERGED_CTE + f""",
 responses AS (
     SELECT * FROM video_responses QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY fetched_at_utc) = 1
 ),
@@ -382,12 +382,12 @@ kw_rows AS (
     FROM typed
 )"""
 
-KEYWORD_VIDEO_ROWS_SQL = "WITH " + _ROWS_CTE + """
+KEYWORD_VIDEO_ROWS_SQL = "WITH " + ROWS_CTE + """
 SELECT query_id, video_id, channel_id, title, uploader, published_at, views, likes, comments, age_days,
        views / age_days AS views_per_day
 FROM kw_rows"""
 
-TOP_KEYWORD_VIDEOS_SQL = "WITH " + _ROWS_CTE + """
+TOP_KEYWORD_VIDEOS_SQL = "WITH " + ROWS_CTE + """
 SELECT query_id, rank, video_id, title, views, views_per_day, age_days FROM (
     SELECT *, views / age_days AS views_per_day,
            CAST(row_number() OVER (PARTITION BY query_id ORDER BY views / age_days DESC NULLS LAST, video_id) AS INTEGER)
@@ -395,14 +395,14 @@ SELECT query_id, rank, video_id, title, views, views_per_day, age_days FROM (
     FROM kw_rows)
 WHERE rank <= 25"""
 
-TAG_FREQUENCY_SQL = "WITH " + _ROWS_CTE + """,
+TAG_FREQUENCY_SQL = "WITH " + ROWS_CTE + """,
 tag_rows AS (SELECT query_id, lower(unnest(tags)) AS tag FROM kw_rows WHERE tags IS NOT NULL),
 counted AS (SELECT query_id, tag, count(*) AS count FROM tag_rows WHERE tag IS NOT NULL GROUP BY ALL)
 SELECT query_id, rank, tag, count FROM (
     SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY count DESC, tag) AS INTEGER) AS rank FROM counted)
 WHERE rank <= 50"""
 
-PHRASE_FREQUENCY_SQL = "WITH " + _ROWS_CTE + """,
+PHRASE_FREQUENCY_SQL = "WITH " + ROWS_CTE + """,
 toks AS (SELECT query_id, regexp_extract_all(lower(title), '[a-z0-9'']+') AS t FROM kw_rows),
 grams AS (
     SELECT query_id, unnest(list_concat(
@@ -415,7 +415,7 @@ SELECT query_id, rank, phrase, count FROM (
     SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY count DESC, phrase) AS INTEGER) AS rank FROM counted)
 WHERE rank <= 50"""
 
-OPPORTUNITY_SCORE_SQL = "WITH " + _ROWS_CTE + """,
+OPPORTUNITY_SCORE_SQL = "WITH " + ROWS_CTE + """,
 kpages AS (
     SELECT * FROM search_responses WHERE kind = 'keyword'
     QUALIFY row_number() OVER (PARTITION BY query_id, anchor_video_id, page ORDER BY fetched_at_utc DESC) = 1

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from creatorlens.operators import features, growth, ingest, keywords, outliers, reports, trials
+from creatorlens.operators import features, graph, growth, ingest, keywords, outliers, reports, trials
 from creatorlens.plans import feature_jobs, ingest_jobs, keyword_jobs, model_jobs, report_jobs
 from creatorlens.sources import channel_list, landed
 from tests.conftest import data_dir
@@ -75,6 +75,13 @@ CASES = {
     "tag_frequency": (keywords.TAG_FREQUENCY_SQL, keyword_jobs.tag_frequency),
     "phrase_frequency": (keywords.PHRASE_FREQUENCY_SQL, keyword_jobs.phrase_frequency),
     "opportunity_score": (keywords.OPPORTUNITY_SCORE_SQL, keyword_jobs.opportunity_score),
+    "graph_nodes": (graph.GRAPH_NODES_SQL, keyword_jobs.graph_nodes),
+    "nodes_missing_metadata": (graph.NODES_MISSING_METADATA_SQL, keyword_jobs.nodes_missing_metadata),
+    "topic_graph_edges": (graph.TOPIC_GRAPH_EDGES_SQL, keyword_jobs.topic_graph_edges),
+    "cap_graph_by_degree": (graph.CAP_GRAPH_BY_DEGREE_SQL, keyword_jobs.cap_graph_by_degree),
+    "topic_graph": (graph.TOPIC_GRAPH_SQL, keyword_jobs.topic_graph),
+    "node_top_phrase": (graph.NODE_TOP_PHRASE_SQL, keyword_jobs.node_top_phrase),
+    "node_attributes": (graph.NODE_ATTRIBUTES_SQL, keyword_jobs.node_attributes),
     "stale_channels": (ingest.STALE_CHANNELS_SQL, ingest_jobs.stale_channels),
 }
 
