@@ -77,14 +77,17 @@ def train_view_model(spark: SparkSession, base: str) -> DataFrame:
 def _fit_family(spark: SparkSession, base: str, family: str, seed: int = 42) -> DataFrame:
     split = _time_split(spark, base)
     _, est, params = trees.FAMILIES[family](random.Random(seed), seed)
-    result = trees.fit_and_predict(
-        split.where(~F.col("is_test")), split.where("is_test"), est, ft.PRE_PUBLISH_FEATURES, clip_hi=50.0,
-        validation_fraction=0.1 if family == "xgb" else None, seed=seed,
-    )
-    out = result.predictions.select(*PREDICTION_COLUMNS)
+    train, test = split.where(~F.col("is_test")), split.where("is_test")
     if family == "xgb":
-        out = out.withColumn("best_iteration", F.lit(result.model.stages[-1].getNumTrees).cast("int"))
-    return out
+        trees.scale_min_gain(est, params["gamma"], train.count())
+        result, best_iteration = trees.fit_with_patience(
+            train, test, est, ft.PRE_PUBLISH_FEATURES, patience=params["early_stopping_rounds"], seed=seed
+        )
+        return result.predictions.select(*PREDICTION_COLUMNS).withColumn(
+            "best_iteration", F.lit(best_iteration).cast("int")
+        )
+    result = trees.fit_and_predict(train, test, est, ft.PRE_PUBLISH_FEATURES, clip_hi=50.0, seed=seed)
+    return result.predictions.select(*PREDICTION_COLUMNS)
 
 
 def fit_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
