@@ -104,3 +104,10 @@ def test_random_search_log_and_best_bundle(spark, tmp_path, monkeypatch):
     for mode in ("per_channel_time", "channel_holdout"):
         _, feats, meta = trees.load_bundle(spark, str(tmp_path / "search" / f"best-{mode}"))
         assert feats == ft.PRE_PUBLISH_FEATURES and meta["settings"]["split_mode"] == mode
+
+
+def test_best_round_patience():
+    assert trees.best_round([5, 4, 3, 3.5, 3.2, 2.9, 3.0], patience=3) == 6
+    # Stops once `patience` rounds pass without improvement, even if a later round would improve.
+    assert trees.best_round([5, 4, 4.1, 4.2, 4.3, 1.0], patience=3) == 2
+    assert trees.best_round([1.0], patience=50) == 1
