@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -12,22 +9,3 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC; all stored times are UTC instants."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and materialised intermediates.
-
-    The cluster names it in ``spark.checkpoint.dir``; it must be visible to
-    every executor, so a machine-local temporary folder is never used here.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    return root
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one job's outputs."""
-    return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
