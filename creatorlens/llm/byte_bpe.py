@@ -7,7 +7,8 @@ Every match of the split pattern (a piece) is encoded on its own, in two tiers:
    lowest rank, the leftmost of equals, until no pair is in the vocabulary.
 
 The vocabulary file is read once, by the process that builds the plan, and broadcast: it is a model of
-fixed size. Each Python worker keeps the ids of recently seen pieces, up to a fixed number.
+fixed size. Each Python worker has one copy, which also keeps the ids of pieces it has seen, up to a fixed number,
+from task to task.
 
 Null texts give no ids, as empty texts do. Texts are encoded whole; ids outside the vocabulary fail the job.
 """
@@ -149,16 +150,16 @@ class ByteBpe:
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
         tokens = read_ranks(ranks_path)
-        self._model = spark.sparkContext.broadcast((tokens, PerfectHash(tokens)))
+        self._pieces = spark.sparkContext.broadcast(PieceEncoder(tokens, PerfectHash(tokens)))
         self._pattern = pattern
 
     def encode(self, text: Column | str) -> Column:
         """The text's token ids, as an array of integers."""
-        model, pattern = self._model, self._pattern
+        shared, pattern = self._pieces, self._pattern
 
         @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            pieces, split = PieceEncoder(*model.value), regex.compile(pattern)
+            pieces, split = shared.value, regex.compile(pattern)
             for texts in batches:
                 packed = [b"".join(map(pieces.__getitem__, split.findall(text.as_py() or ""))) for text in texts]
                 offsets = np.cumsum([0, *map(len, packed)]) // 4
@@ -169,11 +170,11 @@ class ByteBpe:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for; a text's own UTF-8 bytes if the ids are all of its ids."""
-        model = self._model
+        shared = self._pieces
 
         @F.arrow_udf("binary")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = np.array([*model.value[0], None], dtype=object)[:-1]
+            tokens = np.array([*shared.value.tokens, None], dtype=object)[:-1]
             for lists in batches:
                 values, bounds = tokens[lists.values.to_numpy()], lists.offsets.to_numpy()
                 joined = [b"".join(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]

@@ -43,6 +43,8 @@ _CAPITALS, _LETTERS, _DIGITS, _MARKS, _SYMBOLS = (
 
 
 class _Slots(dict):
+    """Maps a word to its slot."""
+
     def __missing__(self, word: str) -> int:
         slot = zlib.crc32(word.encode("utf-8")) % SLOTS
         if len(word) <= 64:
@@ -156,12 +158,12 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
 def quality_score(docs: DataFrame, model: FactorizationMachine, text: str = "text") -> Column:
     """A column with the scores of texts, from 0 to 1."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model, _Slots()))
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        slots = _Slots()
+        model, slots = shared.value
         for texts in batches:
-            yield pa.array([shared.value.score(*features(text.as_py(), slots)) for text in texts], pa.float64())
+            yield pa.array([model.score(*features(text.as_py(), slots)) for text in texts], pa.float64())
 
     return score(F.col(text))

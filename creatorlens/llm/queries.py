@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.llm.byte_bpe import ByteBpe
 from creatorlens.llm.decontamination import benchmark_overlap, covered_words
 from creatorlens.llm.licenses import license_notices
+from creatorlens.llm.near_duplicates import near_duplicates
+from creatorlens.llm.personal_data import KINDS, find_personal_data
 from creatorlens.llm.quality_model import quality_score, train
+from creatorlens.llm.quality_rules import quality_verdicts
 from creatorlens.llm.repeated_passages import remove_repeated_passages
 from creatorlens.llm.scratch import shared_folder
 from creatorlens.llm.sharding import assign_shards
@@ -97,3 +100,31 @@ def shard_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return assign_shards(rows, shards=24).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text statistics of each document and whether the quality rules keep it."""
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return quality_verdicts(_table(spark, sf_dir, "documents")).select(*columns)
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data or secrets: ``kind:start:end`` for each span."""
+    found = find_personal_data(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+    def listed(*kinds: str) -> Column:
+        of = lambda kind: F.transform(f"spans.{kind}", lambda span: F.concat_ws(":", F.lit(kind), span["start"], span["end"]))
+        return F.array_join(F.concat(*(of(kind) for kind in kinds)), ",")
+
+    basic = ["email", "ip", "card", "phone"]
+    return found.select(
+        "doc_id",
+        *(F.size(f"spans.{kind}").cast("long").alias(f"n_{kind}") for kind in basic),
+        F.sha2(listed(*basic), 256).alias("base_sha256"),
+        listed(*KINDS).alias("spans"),
+    )
+
+
+def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_duplicates(_table(spark, sf_dir, "documents")).drop("key")

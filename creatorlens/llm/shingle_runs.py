@@ -26,8 +26,10 @@ def find_runs(docs: DataFrame, wanted: KeySet, shortest: dict[int, int], doc_id:
     words from 0. Hashes are signed here, as Spark has no unsigned integers.
     """
 
+    shared = docs.sparkSession.sparkContext.broadcast(WordHashes())
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, among = WordHashes(), wanted.test()
+        hashes, among = shared.value, wanted.test()
         for batch in batches:
             n_words, found, runs = [], [], []
             for text in batch.column(2):

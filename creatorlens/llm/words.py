@@ -26,7 +26,10 @@ def plain_words(text: str | None) -> list[bytes]:
 
 
 class WordHashes(dict):
-    """Maps a word to the eight bytes of its hash."""
+    """Maps a word to the eight bytes of its hash.
+
+    Broadcast an empty one: then each Python worker has one copy, which remembers words from task to task.
+    """
 
     def __missing__(self, word: bytes) -> bytes:
         digest = xxhash.xxh3_64_digest(word)
