@@ -7,14 +7,17 @@ A document's set holds its distinct runs of ``SHINGLE`` words. Two sets link if
 2. Shingles have one order over the corpus, the rare ones first. Linked sets must share a shingle among the first
    of each; these are joined by. How common shingles are is counted over all documents in a table of fixed size,
    which is coarse but gives every task the same order, and that is all that exact results need.
-3. Sets that share such a shingle are compared with two of them only. The components of these links are groups of
+3. Sets that share such a shingle are compared with one of them, its leader. The components of these links are groups of
    similar documents.
-4. Links between groups remain. Large groups are cut into blocks of ``BLOCK`` sets, each with the union of its
-   shingles. A set whose first shingles also occur in a block of another group is held against the union: if too few of its
-   shingles are there, no set in the block can link. Only other blocks are opened, and their sets compared.
+4. Links between groups remain. Sets without links so far are grouped by a shingle they share, and groups are cut into
+   blocks of ``BLOCK`` sets. The token-group matrix has a row of bits for each set, and their union for each block.
+   Where two blocks share first shingles, each set of one is held against the other's union: shingles whose bit is
+   missing are in none of its sets. If too many are, the block stays closed to that set; else it is opened, and
+   their rows are compared.
 
-So sets that are already connected are never compared in pairs, however many they are. Shingles and sets are
-known by 64-bit hashes.
+Sets are compared by their rows of bits first, which bounds the intersection from above, and by all shingles then. Sets
+that are already connected are never compared in pairs, however many they are. Shingles and sets are known by
+64-bit hashes.
 
 Texts with fewer words than a shingle are one shingle. Null and empty texts have an empty set and link to nothing.
 Rows with equal ids and texts get equal results. Null ids are never the smallest of a component, unless there is no other.
@@ -27,7 +30,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.llm.components import connected_components
@@ -38,6 +41,7 @@ from creatorlens.llm.words import KeySet, WordHashes, shingle_hashes, spaced_wor
 SHINGLE = 5
 PERCENT = 80
 BLOCK = 256
+ROW_BITS = 4096
 _CELL_BITS = 18
 
 
@@ -63,23 +67,68 @@ def _common(texts: DataFrame, hashes: Callable[[], WordHashes]) -> np.ndarray:
     return np.log2(np.maximum(counts / max(1.0, counts.mean()), 1)).astype(np.uint64)
 
 
-def _overlap(one: pa.Array, other: pa.Array) -> Iterator[tuple[int, int, int]]:
-    """Sizes of two columns of sorted sets and of their intersections."""
-    for a, b in zip(one, other, strict=True):
-        x, y = a.values.to_numpy(), b.values.to_numpy()
-        at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-        yield len(x), len(y), int((y[at] == x).sum())
+def _bits(shingles: np.ndarray) -> bytes:
+    row = np.zeros(ROW_BITS, dtype=np.uint8)
+    row[(shingles & np.uint64(ROW_BITS - 1)).astype(np.int64)] = 1
+    return np.packbits(row).tobytes()
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a`` and ``b`` whose sets link."""
+def _rows_of_bits(column: pa.Array) -> np.ndarray:
+    return np.stack([np.frombuffer(row.as_buffer(), dtype=np.uint64) for row in column]) if len(column) else np.empty((0, ROW_BITS // 64), np.uint64)
+
+
+def _missing(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each pair of rows, the bits of the first that the second lacks: shingles that it can't hold."""
+    return np.bitwise_count(one & ~other).sum(axis=-1, dtype=np.int64)
+
+
+def _similar(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a`` and ``b`` that may link by their sizes and bits."""
+
+    @F.arrow_udf("boolean")
+    def may_link(n_a: pa.Array, n_b: pa.Array, bits_a: pa.Array, bits_b: pa.Array) -> pa.Array:
+        x, y, a, b = n_a.to_numpy(), n_b.to_numpy(), _rows_of_bits(bits_a), _rows_of_bits(bits_b)
+        both = np.minimum(x - _missing(a, b), y - _missing(b, a))
+        return pa.array(100 * both >= percent * (x + y - both))
+
+    one, other = (signatures.select(F.col("set").alias(s), F.col("n").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}")) for s in "ab")
+    sizes = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
+    both = pairs.join(one, "a").join(other, "b").where(sizes)
+    return both.where(may_link("n_a", "n_b", "bits_a", "bits_b")).select("a", "b")
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, hashes: Callable[[], WordHashes], holders: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a`` and ``b`` whose sets link. ``holders`` has the ``key`` of a document for each ``set``."""
+    pairs = written(pairs)
+    wanted = written(holders.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set", "left_semi"))
+    may_want = KeySet(wanted.select(_key_number("key").alias("number")), "number")
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        among = may_want.test()
+        for batch in batches:
+            chosen = batch.filter(pa.array(among(batch.column(0).to_numpy().view(np.uint64))))
+            found = [np.sort(_shingle_set(text.as_py(), hashes()).view(np.int64)) for text in chosen.column(2)]
+            yield pa.RecordBatch.from_arrays([chosen.column(1), pa.array(found, pa.list_(pa.int64()))], ["key", "shingles"])
+
+    found = texts.select(_key_number("key").alias("number"), "key", "text").mapInArrow(shingles, "key binary, shingles array<long>")
+    sets = written(found.join(wanted, "key").dropDuplicates(["set"]).select("set", "shingles"))
 
     @F.arrow_udf("boolean")
     def link(one: pa.Array, other: pa.Array) -> pa.Array:
-        return pa.array([100 * both >= percent * (x + y - both) for x, y, both in _overlap(one, other)])
+        linked = []
+        for a, b in zip(one, other, strict=True):
+            x, y = a.values.to_numpy(), b.values.to_numpy()
+            both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+            linked.append(100 * both >= percent * (len(x) + len(y) - both))
+        return pa.array(linked, pa.bool_())
 
     one, other = (sets.select(F.col("set").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
-    return pairs.join(one, "a").join(other, "b").where(link("of_a", "of_b")).select("a", "b")
+    return written(pairs.join(one, "a").join(other, "b").where(link("of_a", "of_b")).select("a", "b"))
+
+
+def _key_number(key: str) -> Column:
+    """A number for a content key, as sets of keys need."""
+    return F.xxhash64(key)
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -93,28 +142,31 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, doc_id: str = "doc_
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, names, firsts = [], [], []
+            sizes, names, firsts, bits = [], [], [], []
             for text in batch.column(2):
                 shingles = _shingle_set(text.as_py(), hashes())
                 n = len(shingles)
                 name = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if n else None
-                first = None
+                first = row = None
                 if n and name not in seen:
                     seen.add(name)
                     order = common.value[(shingles >> np.uint64(64 - _CELL_BITS)).astype(np.int64)] << np.uint64(58) | shingles >> np.uint64(6)
                     first = shingles[np.argsort(order)[: n - -(-n * percent // 100) + 1]].view(np.int64)
+                    row = _bits(shingles)
                 sizes.append(n)
                 names.append(name)
                 firsts.append(first)
-            columns = [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "n_shingles", "set", "first"])
+                bits.append(row)
+            columns = [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(firsts, pa.list_(pa.int64())), pa.array(bits, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "n_shingles", "set", "first", "bits"])
 
-    schema = "key binary, doc_id long, n_shingles long, set long, first array<long>"
+    schema = "key binary, doc_id long, n_shingles long, set long, first array<long>, bits binary"
     rows = written(texts.mapInArrow(prefixes, schema))
 
     # Shingles that are among the first of several sets, and all sets that have them there.
     first = rows.select("set", F.explode("first").alias("shingle"))
-    several = written(first.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high"))
+    several = first.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
+    several = written(several.select("shingle"))
     may_join = KeySet(several, "shingle", bits=25)
 
     @F.arrow_udf("array<long>")
@@ -124,75 +176,72 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, doc_id: str = "doc_
         return pa.array([one[among(one.view(np.uint64))] for one in found], pa.list_(pa.int64()))
 
     members = rows.where("first is not null").select("set", F.explode(joined("first")).alias("shingle"))
-    members = written(members.join(several, "shingle").select("shingle", "set", "low", "high").distinct())
-    wanted = written(members.select("set").distinct())
-    sets = _sets(texts, hashes, wanted)
-
-    pairs = members.select(F.col("set").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-    links = written(_linked(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), sets, percent))
-    groups = connected_components(links)
-    between = _links_between(members, wanted, sets, groups, percent)
+    members = written(members.join(several, "shingle").select("shingle", "set").distinct())
+    sets = rows.where("first is not null").join(members.select("set").distinct(), "set", "left_semi")
+    signatures = written(sets.groupBy("set").agg(F.max("n_shingles").alias("n"), F.max("bits").alias("bits"), F.max("key").alias("key")))
+    holders = signatures.select("set", "key")
+
+    # Each shingle has another leader, so a set in a large group meets many of its sets and will link with some.
+    leaders = members.groupBy("shingle").agg(F.min_by("set", F.xxhash64("set", "shingle")).alias("b"))
+    pairs = members.join(leaders, "shingle").select(F.col("set").alias("a"), "b").where("a != b")
+    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    groups = connected_components(_linked(_similar(pairs, signatures, percent), texts, hashes, holders, percent))
+    between = _linked(_pairs_between(members, signatures, groups, percent), texts, hashes, holders, percent)
     components = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(between))
 
-    named = rows.drop("first").join(components.withColumnRenamed("node", "set"), "set", "left")
+    named = rows.drop("first", "bits").join(components.withColumnRenamed("node", "set"), "set", "left")
     named = named.withColumn("component", F.coalesce("component", "set"))
     lowest = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("lowest"))
     return named.join(lowest, "component", "left").select("key", "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
 
 
-def _sets(texts: DataFrame, hashes: Callable[[], WordHashes], wanted: DataFrame) -> DataFrame:
-    """``set`` and its sorted ``shingles``, for the sets wanted."""
-    may_want = KeySet(wanted, "set", bits=25)
-
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        among, seen = may_want.test(), set()
-        for batch in batches:
+def _pairs_between(members: DataFrame, signatures: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of sets in different components that may link."""
+    part = signatures.join(components.withColumnRenamed("node", "set"), "set", "left").select("set", "n", "bits", "component")
+    part = written(part.withColumn("part", F.coalesce("component", "set")))
+    known = members.join(part.select("set", "part", "component"), "set")
+    mixed = known.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("sets"))
+    known = written(known.join(mixed.where("low < high").select("shingle", "sets"), "shingle"))
+
+    # Sets without links are grouped by the most common shingle they are known by, so that similar ones meet in blocks.
+    home = F.coalesce(F.max("component"), F.max_by("shingle", F.col("sets")))
+    groups = known.groupBy("set").agg(home.alias("group"))
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    number = F.pmod(F.xxhash64("set"), F.ceil(F.col("size") / BLOCK))
+    placed = written(groups.join(sizes, "group").select("set", F.xxhash64("group", number).alias("block")))
+    holding = known.join(placed, "set").select("shingle", "block").distinct()
+    held = part.join(placed, "set")
+    spans = held.groupBy("block").agg(F.min("n").alias("least"), F.max("n").alias("most"), (F.min("part") < F.max("part")).alias("mixed"))
+    of_x, of_y = (spans.select(F.col("block").alias(side), F.struct("least", "most", "mixed").alias(f"of_{side}")) for side in "xy")
+    asked = holding.withColumnRenamed("block", "x").join(holding.withColumnRenamed("block", "y"), "shingle").where("x <= y")
+    asked = asked.select("x", "y").distinct().join(of_x, "x").join(of_y, "y").where("x < y or of_x.mixed")
+    asked = asked.where(f"100 * of_x.most >= {percent} * of_y.least and 100 * of_y.most >= {percent} * of_x.least")
+    one = F.struct("set", "part", "n", "bits")
+    matrix = written(held.groupBy("block").agg(F.collect_list(one).alias("rows")))  # BLOCK rows or so
+
+    @F.arrow_udf("array<struct<a: long, b: long>>")
+    def open_blocks(one: pa.Array, other: pa.Array) -> pa.Array:
+        pairs = []
+        for x, y in zip(one, other, strict=True):
+            sets, parts, n, bits = _columns(x.values)
+            other_sets, other_parts, m, other_bits = _columns(y.values)
+            union = np.bitwise_or.reduce(other_bits)
             found = []
-            for text in batch.column(0):
-                one = _shingle_set(text.as_py(), hashes())
-                name = xxhash.xxh3_64_intdigest(one.tobytes()) - (1 << 63)
-                if len(one) and name not in seen and among(np.array([name]).view(np.uint64))[0]:
-                    seen.add(name)
-                    found.append((name, np.sort(one.view(np.int64))))
-            names, lists = zip(*found, strict=True) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(lists, pa.list_(pa.int64()))], ["set", "shingles"])
-
-    found = texts.select("text").mapInArrow(shingles, "set long, shingles array<long>")
-    return written(found.join(wanted, "set", "left_semi").dropDuplicates(["set"]))
-
-
-def _links_between(members: DataFrame, wanted: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links of sets in different groups, as ``a`` and ``b``."""
-    group = wanted.join(groups.withColumnRenamed("node", "set"), "set", "left").select("set", F.coalesce("component", "set").alias("group"))
-    sizes = group.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
-    blocks = F.ceil(F.col("size") / BLOCK)
-    placed = written(group.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("set"), blocks)))
-
-    known = members.select("shingle", "set").join(placed, "set")
-    mixed = known.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
-    known = written(known.join(mixed, "shingle"))
-    holders = known.select("shingle", F.struct("size", "group").alias("of"), "block").distinct()
-    queries = known.select("shingle", "set", F.struct("size", "group").alias("own"))
-    # The smaller group asks, so a large one is met by blocks.
-    asked = queries.join(holders, "shingle").where("own < of").select("set", F.col("of.group").alias("group"), "block").distinct()
-    asked = written(asked)
-
-    needed = placed.join(asked.select("group", "block").distinct(), ["group", "block"], "left_semi")
-    unions = needed.join(sets, "set").groupBy("group", "block").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("shingles")))).alias("union"),  # of BLOCK sets or so
-        F.min(F.size("shingles")).alias("fewest"),
-        F.max(F.size("shingles")).alias("most"),
-    )
+            for i in np.flatnonzero(100 * (n - _missing(bits, union)) >= percent * n):
+                at = np.flatnonzero((parts[i] != other_parts) & (100 * n[i] >= percent * m) & (100 * m >= percent * n[i]))
+                both = np.minimum(n[i] - _missing(bits[i], other_bits[at]), m[at] - _missing(other_bits[at], bits[i]))
+                near = at[100 * both >= percent * (n[i] + m[at] - both)]
+                found += [{"a": int(max(sets[i], s)), "b": int(min(sets[i], s))} for s in other_sets[near]]
+            pairs.append(found)
+        return pa.array(pairs, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    @F.arrow_udf("boolean")
-    def may_link(one: pa.Array, union: pa.Array) -> pa.Array:
-        return pa.array([100 * both >= percent * n for n, _, both in _overlap(one, union)])
-
-    n = F.size("shingles")
-    fits = (100 * n >= percent * F.col("fewest")) & (100 * F.col("most") >= percent * n)
-    opened = asked.join(sets, "set").join(unions, ["group", "block"]).where(fits).where(may_link("shingles", "union"))
-    pairs = opened.select("group", "block", F.col("set").alias("a")).join(placed.withColumnRenamed("set", "b"), ["group", "block"])
-    return _linked(pairs.select("a", "b"), sets, percent)
+    left, right = (matrix.select(F.col("block").alias(side), F.col("rows").alias(f"of_{side}")) for side in "xy")
+    opened = asked.select("x", "y").join(left, "x").join(right, "y")
+    return opened.select(F.explode(open_blocks("of_x", "of_y")).alias("pair")).select("pair.*").distinct()
+
+
+def _columns(rows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    return *(rows.field(name).to_numpy() for name in ("set", "part", "n")), _rows_of_bits(rows.field("bits"))
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = PERCENT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
