@@ -14,14 +14,15 @@ Null ids come first. An empty table gives files without blocks.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from creatorlens.llm.scratch import written
 
@@ -29,7 +30,8 @@ MAX_BITS = 18
 SEGMENT = 128
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
-REMEMBERED_WORDS = 400_000
+PART_IDS = 1 << 23
+REMEMBERED_WORDS = 900_000
 
 _BLOCKS = (
     "part int, block int, before long, doc_ids array<long>, lengths array<long>, offsets binary, payload binary"
@@ -37,37 +39,49 @@ _BLOCKS = (
 
 
 class WordIds(dict):
-    """Maps a word to its token ids, as little-endian 32-bit integers."""
+    """Maps a word to its token ids, as little-endian 32-bit integers. A-Z must be in lower case."""
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self._tokenizer = Tokenizer.from_str(tokenizer)
+        self._tokenizer = tokenizer
+        self._bytes = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
-        packed = np.array(ids, dtype="<u4").tobytes()
+        packed = self._encode(word)
         if len(word) <= 64:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
             self[word] = packed
         return packed
 
+    def _encode(self, word: bytes) -> bytes:
+        if word[-1] in b".," and word[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]  # marks behind a letter are always encoded apart
+        text = word.decode("utf-8")
+        if text.isalpha() and text.islower() and max(text) < "\u0250":
+            # The tokenizer would leave these letters as they are and keep them together: ask its model at once.
+            piece = text if text.isascii() else self._bytes.pre_tokenize_str(text)[0][0]
+            ids = [token.id for token in self._tokenizer.model.tokenize(piece)]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian 32-bit integers) of each text, with ``end_id`` behind the last.
 
-    The tokenizer must drop white space and never join what it separates; then words between ASCII white
-    space can be encoded one by one, and each word is encoded once for as long as a worker remembers it.
+    For byte-level BPE tokenizers that turn text into lower case, drop white space and encode runs of letters apart from
+    what surrounds them. Then words between ASCII white space can be encoded one by one, and each Python worker
+    remembers the words it has seen.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
+    words = docs.sparkSession.sparkContext.broadcast(WordIds(Tokenizer.from_file(tokenizer_path)))
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(model.value)
+        ids = words.value
         for batch in batches:
             packed = [
-                b"".join(map(words.__getitem__, (text.as_py() or "").encode("utf-8").split())) + end
+                b"".join(map(ids.__getitem__, (text.as_py() or "").encode("utf-8").lower().split())) + end
                 for text in batch.column(1)
             ]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "ids"])
@@ -190,6 +204,9 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
         [(int(i), int(lengths[i])) for i in used], "id int, length int"
     ).coalesce(1).write.parquet(f"{path}/code")
     code = spark.sparkContext.broadcast(Code(lengths))
+    parts = int(totals.sum()) // PART_IDS + 1
+    edges = tokens.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 100 * parts)).first()[0]
+    edges = np.unique(np.array(edges or [], dtype=np.int64))  # a part holds ids from one edge, exclusive, to the next
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,38 +216,40 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
                 payload, offsets = code.value.encode(ids)
                 rows.append((len(ids), payload, offsets.astype("<u8").tobytes()))
             n, payloads, offsets = zip(*rows, strict=True) if rows else ((), (), ())
-            columns = [batch.column(0), pa.array(n, pa.int64()), pa.array(payloads, pa.binary()), pa.array(offsets, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "payload", "offsets"])
+            part = np.searchsorted(edges, batch.column(0).fill_null(-(1 << 63)).to_numpy())
+            columns = [pa.array(part, pa.int32()), batch.column(0), pa.array(n, pa.int64()), pa.array(payloads, pa.binary()), pa.array(offsets, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "n", "payload", "offsets"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, block, before, rows = TaskContext.get().partitionId(), 0, 0, []
+        part, block, before, size, rows = -1, 0, 0, 0, []
 
         def packed() -> pa.RecordBatch:
             base, offsets = 0, []
-            for _, _, payload, own in rows:
+            for *_, payload, own in rows:
                 offsets.append(np.frombuffer(own, dtype="<u8") + np.uint64(8 * base))
                 base += len(payload)
             columns = {
                 "part": [part], "block": [block], "before": [before],
-                "doc_ids": [[r[0] for r in rows]], "lengths": [[r[1] for r in rows]],
-                "offsets": [np.concatenate(offsets).astype("<u8").tobytes()], "payload": [b"".join(r[2] for r in rows)],
+                "doc_ids": [[r[1] for r in rows]], "lengths": [[r[2] for r in rows]],
+                "offsets": [np.concatenate(offsets).astype("<u8").tobytes()], "payload": [b"".join(r[3] for r in rows)],
             }
             types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(columns.values(), types, strict=True)], [*columns])
 
-        size = 0
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                rows.append(row)
-                size += row[1]
-                if size >= BLOCK_IDS:
+                if rows and (size >= BLOCK_IDS or row[0] != part):
                     yield packed()
                     block, before, size, rows = block + 1, before + size, 0, []
+                if row[0] != part:
+                    part, block, before = row[0], 0, 0
+                rows.append(row)
+                size += row[2]
         if rows:
             yield packed()
 
-    coded = tokens.mapInArrow(compress, "doc_id long, n long, payload binary, offsets binary")
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    coded = tokens.mapInArrow(compress, "part int, doc_id long, n long, payload binary, offsets binary")
+    ordered = coded.repartitionById(parts, "part").sortWithinPartitions("part", "doc_id")
     ordered.mapInArrow(pack, _BLOCKS).write.parquet(f"{path}/blocks")
 
 
@@ -245,7 +264,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sums = blocks.groupBy("part").agg(F.max(F.col("before") + total).alias("n"))
     order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select("part", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("part_start"))
-    blocks = blocks.join(F.broadcast(starts), "part")  # a row for each task that wrote
+    blocks = blocks.join(F.broadcast(starts), "part")  # a row for each part
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, (ids, lengths) = model.value.bits, model.value.table()
