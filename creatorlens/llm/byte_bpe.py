@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces remembered by a worker, and the longest of them in characters.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 900_000
 REMEMBERED_LENGTH = 48
 
 _MASK = (1 << 64) - 1

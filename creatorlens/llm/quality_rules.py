@@ -92,14 +92,14 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     )
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(r).alias(r) for r in names)]
     languages = groups.groupBy("lang").agg(*merged).select(F.col("lang").alias("of"), F.struct("n", *names).alias("language"))
-    corpus = groups.agg(*merged).select(F.struct("n", *names).alias("corpus"))
+    whole = groups.agg(*merged).first()
+    corpus = F.struct(F.lit(whole["n"]).cast("long").alias("n"), *(F.lit(whole[r]).cast("binary").alias(r) for r in names))
     chosen = (
         groups.select("lang", "source", F.struct("n", *names).alias("own"))
         .join(languages, F.col("lang").eqNullSafe(F.col("of")))
-        .join(F.broadcast(corpus))  # one row
         .withColumn(
             "sketch",
-            F.when(F.col("own.n") >= GROUP_ROWS, F.col("own")).when(F.col("language.n") >= GROUP_ROWS, F.col("language")).otherwise(F.col("corpus")),
+            F.when(F.col("own.n") >= GROUP_ROWS, F.col("own")).when(F.col("language.n") >= GROUP_ROWS, F.col("language")).otherwise(corpus),
         )
     )
     limits = chosen.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *(_limit(rate).alias(f"{rate}_limit") for rate in names))
