@@ -32,6 +32,8 @@ from pyspark.sql.types import IntegerType
 
 DEFAULT_CHUNK_ROWS = 2_000_000
 DEFAULT_GRID = 1024
+#: Keys looked at for each range of a prefix sum.
+EDGE_KEYS = 50
 HELPER_COLUMNS = ("_chunk", "_halo", "_chunk_start", "_halo_n", "_key_min", "_ord")
 
 
@@ -198,26 +200,29 @@ def chunk_by_order(
     return ChunkedFrame(out, key, order, chunk_stats.select(key, "_chunk"))
 
 
-def prefix_sum_by_order(df: DataFrame, order_col: str, value_col: str, out_col: str = "_before") -> DataFrame:
+def prefix_sum_by_order(
+    df: DataFrame, order_col: str, value_col: str, out_col: str = "_before", parts: int | None = None
+) -> DataFrame:
     """Sum of ``value_col`` over all rows that sort before each row by ``order_col`` (unique, non-null).
 
-    A distributed prefix sum: rows are range-partitioned by ``order_col``,
-    partition totals (one row per partition) give each partition's offset, and a
-    window within each range partition adds the local running sum.  No task
-    holds more than one range partition.
+    A distributed prefix sum over ranges of ``order_col``: range totals (one row per range) give each range's offset,
+    and a window within each range adds the local running sum.  The range edges are chosen once, from a bounded set
+    of keys with the smallest hashes, and are constants of the plan, so every use of the ranges agrees on them.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, order_col).withColumn("_pid", F.spark_partition_id())
-    totals = ranged.groupBy("_pid").agg(F.sum(value_col).alias("_tot"))
-    offsets = totals.select(
-        "_pid",
-        F.coalesce(F.sum("_tot").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_poff"),
-    )
-    local = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    with_local = ranged.withColumn("_loc", F.coalesce(F.sum(value_col).over(local), F.lit(0)))
-    return with_local.join(F.broadcast(offsets), "_pid").withColumn(out_col, (F.col("_poff") + F.col("_loc")).cast("long")).drop(
-        "_pid", "_poff", "_loc"
-    )
+    parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = df.select(order_col).orderBy(F.xxhash64(order_col), order_col).limit(EDGE_KEYS * parts)
+    keys = sorted(row[0] for row in keys.collect())
+    edges = sorted({keys[len(keys) * i // parts] for i in range(1, parts)}) if keys else []
+    steps = int(math.ceil(math.log2(len(edges) + 1))) + 1
+    place = _count_le(F.array(*map(F.lit, edges)), F.col(order_col), steps) if edges else F.lit(0)
+    ranged = df.withColumn("_range", place.cast("int"))
+    totals = ranged.groupBy("_range").agg(F.sum(value_col).alias("_tot"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    with_local = ranged.withColumn("_local", F.coalesce(F.sum(value_col).over(local), F.lit(0)))
+    total = (F.col("_offset") + F.col("_local")).cast("long")
+    return with_local.join(F.broadcast(offsets), "_range").withColumn(out_col, total).drop("_range", "_offset", "_local")
 
 
 def exact_median(

@@ -225,6 +225,20 @@ def test_prefix_sum_by_order(spark):
         running += i % 5
 
 
+def test_prefix_sum_of_many_keys_with_other_columns(spark):
+    from creatorlens.plans.skew import prefix_sum_by_order
+
+    n = 300_000
+    df = spark.range(n).select(
+        F.format_string("k%07d", (F.col("id") * 7919) % n).alias("k"), ((F.col("id") * 7919) % n % 5).alias("v"), F.rand(1).alias("other")
+    )
+    # Keys in order are k0000000, k0000001 and so on, with values 0 to 4 in turn.
+    number = F.substring("k", 2, 7).cast("long")
+    rest = number % 5
+    expected = F.floor(number / 5) * 10 + rest * (rest - 1) / 2
+    assert prefix_sum_by_order(df, "k", "v").where(F.col("_before") != expected).count() == 0
+
+
 def test_raw_csv_round_trip(spark, tmp_path):
     # Awkward titles made up for this test: commas, quotes, line breaks, tabs, Unicode and edge spaces.
     titles = ['plain', 'a, b', 'say "hi"', 'line\nbreak', '\ttab ', ' 東京 Bike!! 🎸 ', None]
