@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
-VIDEO_ID_PATTERN = r"^[A-Za-z0-9_-]{11}$"
-DIGITS_PATTERN = r"^[0-9]+$"
+VIDEO_ID_PATTERN = r"^[A-Za-z0-9_-]{11}\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 # ISO-8601 duration with optional day, hour, minute and second parts; seconds
 # may be fractional.  Year, month and week forms do not match.
-_DURATION_PATTERN = r"^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?$"
+_DURATION_PATTERN = r"^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?\z"
 
 
 def col_or(c: str | Column) -> Column:

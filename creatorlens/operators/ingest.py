@@ -166,7 +166,7 @@ def resnapshot_recent(
     firsts = first_items(valid.join(recent.select("video_id"), "video_id", "left_semi"), "video_id").drop("channel_id")
     cand = (
         firsts.join(recent, "video_id")
-        .join(times, "_stored_channel", "left")
+        .join(times, "_stored_channel")
         .select(
             "video_id",
             F.col("_stored_channel").alias("channel_id"),

@@ -184,7 +184,7 @@ def phrase_frequency(rows: DataFrame, n: int = 50, max_n: int = 3) -> DataFrame:
 
 
 def discovered_channels(seeds: DataFrame) -> DataFrame:
-    """Channels behind each session's seed hits: hits and the title of the best-ranked hit."""
+    """Channels behind each session's seed hits, most hits first, with the title of the best-ranked hit."""
     rows = seeds.select(
         "query_id",
         F.coalesce(F.col("channel_id"), F.lit("")).alias("channel_id"),
@@ -194,7 +194,7 @@ def discovered_channels(seeds: DataFrame) -> DataFrame:
     ).where(F.col("channel_id") != "")
     return rows.groupBy("query_id", "channel_id", "channel_title").agg(
         F.count(F.lit(1)).alias("hits"), F.min_by("title", "rank").alias("sample_title")
-    )
+    ).orderBy("query_id", F.col("hits").desc(), "channel_title", "channel_id")
 
 
 def write_discovered_channel_ids(discovered: DataFrame, path: str) -> None:

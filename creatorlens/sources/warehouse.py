@@ -21,6 +21,7 @@ import datetime as dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +43,9 @@ class Warehouse:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_DDL).parquet(self._commit_path())
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def committed_paths(self, table: str) -> list[str]:
