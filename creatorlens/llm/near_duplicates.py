@@ -135,7 +135,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, doc_id: str = "doc_
     """Per document: ``key``, ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id that links lead to."""
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(WordHashes())
-    hashes = lambda: shared.value
+    hashes = lambda: shared.value
     texts = docs.select(content_key(doc_id, text).alias("key"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     common = context.broadcast(_common(texts, hashes))
 

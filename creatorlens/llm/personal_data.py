@@ -37,8 +37,8 @@ def _mod_97(match: Column) -> Column:
     """Whether the account number, its first four characters moved to the end and letters as 10 to 35, leaves 1."""
     plain = F.regexp_replace(match, " ", "")
     moved = F.split(F.concat(F.substring(plain, 5, 100), F.substring(plain, 1, 4)), "")
-    letter = lambda c: F.ascii(c) - 55
-    step = lambda rest, c: F.when(c.between("0", "9"), (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + letter(c)) % 97)
+    letter = lambda c: F.ascii(c) - 55
+    step = lambda rest, c: F.when(c.between("0", "9"), (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + letter(c)) % 97)
     return F.aggregate(F.array_remove(moved, ""), F.lit(0), step) == 1
 
 
@@ -109,7 +109,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def _masked(parts: str, mask: str) -> Column:
     """The text again, with ``mask`` for each match that counts."""
-    kept = lambda part: F.coalesce(part["match"], F.lit(""))
+    kept = lambda part: F.coalesce(part["match"], F.lit(""))
     return F.array_join(
         F.transform(parts, lambda part: F.concat(part["before"], F.when(part["counts"], mask).otherwise(kept(part)))), ""
     )

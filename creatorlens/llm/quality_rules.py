@@ -58,7 +58,7 @@ def text_statistics(docs: DataFrame, text: str, *keep: Column) -> DataFrame:
             F.sort_array(F.transform("windows", lambda window, i: F.struct(window.alias("window"), i.alias("at")))),
         ).alias("sorted"),
     )
-    same = lambda one, i: F.get("sorted", i)["window"] == one["window"]
+    same = lambda one, i: F.get("sorted", i)["window"] == one["window"]
     repeated = F.filter("sorted", lambda one, i: F.coalesce(same(one, i - 1), F.lit(False)) | F.coalesce(same(one, i + 1), F.lit(False)))
     places = F.sort_array(F.transform(repeated, lambda one: one["at"]))
     covered = F.aggregate(
@@ -75,7 +75,7 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """The statistics of each document with ``key``, ``base_failed`` and ``kept``."""
     columns = [content_key(doc_id, text).alias("key"), F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(source).alias("source")]
     statistics = text_statistics(docs, text, *columns)
-    share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
     rates = {
         "symbols": share("n_symbols", "word_chars"),
         "capitals": share("n_capitals", "word_chars"),

@@ -113,7 +113,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = find_personal_data(_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
     def listed(*kinds: str) -> Column:
-        of = lambda kind: F.transform(f"spans.{kind}", lambda span: F.concat_ws(":", F.lit(kind), span["start"], span["end"]))
+        of = lambda kind: F.transform(f"spans.{kind}", lambda span: F.concat_ws(":", F.lit(kind), span["start"], span["end"]))
         return F.array_join(F.concat(*(of(kind) for kind in kinds)), ",")
 
     basic = ["email", "ip", "card", "phone"]

@@ -142,7 +142,7 @@ def test_quality_model_learns_and_scores_pairs_in_linear_time(spark, empty):
 
 def test_repeated_passages_stay_in_one_document(spark, docs, empty):
     rng = random.Random(2)
-    sentence = lambda: " ".join(_words(rng, 12, 5000)) + ". "
+    sentence = lambda: " ".join(_words(rng, 12, 5000)) + ". "
     passage = "".join(sentence() for _ in range(6))
     texts = ["".join(sentence() for _ in range(5)) for _ in range(4)]
     table = spark.createDataFrame([(i, (passage if i != 2 else "") + text) for i, text in enumerate(texts)], "doc_id long, text string")
@@ -233,7 +233,7 @@ def test_license_notices_and_places(spark, empty):
 
 
 def test_shards_are_even_and_keep_groups(spark, docs, empty):
-    sized = lambda table: table.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("size"), F.md5(F.coalesce("text", F.lit(""))).alias("group"))
+    sized = lambda table: table.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("size"), F.md5(F.coalesce("text", F.lit(""))).alias("group"))
     rng = random.Random(3)
     even = spark.createDataFrame([(i, rng.randrange(50, 5000), str(i % 900)) for i in range(1000)], "doc_id long, size long, group string")
     rows = assign_shards(even, 6).collect()
