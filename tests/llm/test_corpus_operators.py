@@ -153,6 +153,18 @@ def test_repeated_passages_stay_in_one_document(spark, docs, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("lengths", [(60,), (35, 25), (12, 30, 9), (30,)])
+def test_repeated_passages_need_no_whole_sentences(spark, lengths):
+    rng = random.Random(4)
+    passage = " ".join(" ".join(_words(rng, n, 5000)) + "." for n in lengths)
+    around = [[" ".join(f"{side}{i}x{j}" for j in range(20)) for side in "ab"] for i in range(3)]
+    texts = [f"{before} {passage} {after}" for before, after in around]
+    got = {row.doc_id: row for row in remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got[0].text == texts[0] and got[0].repeated_words == 0
+    for i in (1, 2):
+        assert got[i].text == " ".join(around[i]) and got[i].repeated_words == sum(lengths) and got[i].repeated_from == [0]
+
+
 def test_benchmark_hits_equal_brute_force(spark, docs, empty):
     texts = [row.text for row in docs.orderBy("doc_id").collect() if row.text and len(row.text.split()) > 60]
     items = [" ".join(texts[0].split()[5:40]), " ".join(texts[1].split()[7:17]).upper(), "w1 w2", "w3", "", None, "none of these words occurs"]
