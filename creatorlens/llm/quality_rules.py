@@ -1,10 +1,14 @@
 """Rules that reject documents of poor quality, with limits taken from the corpus itself.
 
 Statistics of each text (``text_statistics``) give rates: symbols, capitals, marks, repeated lines and so on. For each
-language and source, a quantile sketch holds the distribution of each rate. Sketches merge, so small sources use
-the sketch of their language, and small languages that of the corpus. A document is rejected if any rate lies
-far outside its group's middle: beyond the upper quartile by more than ``FENCE`` times the distance between the
-quartiles, and by more than the rate's least step.
+language and source, a quantile sketch holds the distribution of each rate. Small sources use the distribution of their
+language, and small languages that of the corpus; in these, every source weighs the same. A document is rejected if any
+rate lies far above its group's middle. How far is measured on the lower half alone, since junk fills the upper one: the
+upper quartile is taken to lie as far above the median as the lower one lies below, and the limit is ``FENCE`` times the
+distance between the two further up, or the rate's least step if that is more.
+
+Where junk is most of a source, its middle is junk too. So no source's limit exceeds that of its language (or the corpus,
+for small languages) by more than ``SLACK`` times.
 
 Two fixed rules come first: fewer than ``MIN_WORDS`` words, or more than half of the words within repeated
 three-word windows. Rejected documents don't shape the limits.
@@ -23,6 +27,9 @@ from creatorlens.llm.scratch import written
 
 MIN_WORDS = 50
 FENCE = 3.0
+SLACK = 2.0
+#: Quantiles by which each source counts in its language.
+POINTS = 40
 #: Documents that a group needs for limits of its own.
 GROUP_ROWS = 200
 #: The least distance from the upper quartile at which each rate counts as unusual.
@@ -87,22 +94,24 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     measured = written(statistics.withColumns(rates).withColumn("base_failed", failed))
 
     names = list(RATES)
+    ranks = F.array(*(F.lit((i + 0.5) / POINTS) for i in range(POINTS)))
     groups = written(
         measured.where(~F.col("base_failed")).groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(r).alias(r) for r in names))
     )
-    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(r).alias(r) for r in names)]
-    languages = groups.groupBy("lang").agg(*merged).select(F.col("lang").alias("of"), F.struct("n", *names).alias("language"))
-    whole = groups.agg(*merged).first()
+    points = groups.select("lang", "n", F.posexplode(F.arrays_zip(*(F.kll_sketch_get_quantile_double(r, ranks).alias(r) for r in names))))
+    points = written(points.select("lang", F.when(F.col("pos") == 0, F.col("n")).alias("n"), *(F.col("col")[r].alias(r) for r in names)))
+    merged = [F.sum("n").alias("n"), *(F.kll_sketch_agg_double(r).alias(r) for r in names)]
+    languages = points.groupBy("lang").agg(*merged).select(F.col("lang").alias("of"), F.struct("n", *names).alias("language"))
+    whole = points.agg(*merged).first()
     corpus = F.struct(F.lit(whole["n"]).cast("long").alias("n"), *(F.lit(whole[r]).cast("binary").alias(r) for r in names))
     chosen = (
         groups.select("lang", "source", F.struct("n", *names).alias("own"))
         .join(languages, F.col("lang").eqNullSafe(F.col("of")))
-        .withColumn(
-            "sketch",
-            F.when(F.col("own.n") >= GROUP_ROWS, F.col("own")).when(F.col("language.n") >= GROUP_ROWS, F.col("language")).otherwise(corpus),
-        )
+        .withColumn("common", F.when(F.col("language.n") >= GROUP_ROWS, F.col("language")).otherwise(corpus))
+        .withColumn("sketch", F.when(F.col("own.n") >= GROUP_ROWS, F.col("own")).otherwise(F.col("common")))
     )
-    limits = chosen.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *(_limit(rate).alias(f"{rate}_limit") for rate in names))
+    held = lambda rate: F.least(_limit("sketch", rate), SLACK * _limit("common", rate))
+    limits = chosen.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *(held(rate).alias(f"{rate}_limit") for rate in names))
     joined = measured.join(
         limits, F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source")), "left"
     )
@@ -112,8 +121,9 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     return joined.withColumn("kept", ~F.col("base_failed") & ~unusual).drop("limit_lang", "limit_source")
 
 
-def _limit(rate: str) -> Column:
-    low, high = (F.kll_sketch_get_quantile_double(f"sketch.{rate}", F.lit(rank)) for rank in (0.25, 0.75))
+def _limit(sketch: str, rate: str) -> Column:
+    low, middle = (F.kll_sketch_get_quantile_double(f"{sketch}.{rate}", F.lit(rank)) for rank in (0.25, 0.5))
+    high = 2 * middle - low
     return high + F.greatest(FENCE * (high - low), F.lit(RATES[rate]))
 
 

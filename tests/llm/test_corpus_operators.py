@@ -124,6 +124,19 @@ def test_quality_statistics_and_limits(docs, empty):
     assert keep_good_quality(empty).count() == 0
 
 
+def test_sources_full_of_junk_lose_it(spark):
+    rng = random.Random(6)
+    # Made-up prose; the junk is the same kind of words in capitals.
+    junk_of = {"clean": 0, "mixed": 40, "worse": 70, "plain": 0, "other": 2}
+    rows = []
+    for source, share in junk_of.items():
+        for i in range(300):
+            text = " ".join(_words(rng, 80, 5000)).replace("w", "word")
+            rows.append((len(rows), text.upper() if i % 100 < share else text, "en", source))
+    verdicts = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {row.doc_id for row in verdicts if row.kept} == {i for i, text, *_ in rows if not text.isupper()}
+
+
 def test_quality_model_learns_and_scores_pairs_in_linear_time(spark, empty):
     rng = random.Random(1)
     # Made-up prose and made-up junk: the same words in capitals with marks.
