@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creatorlens.llm.byte_bpe import ByteBpe
@@ -65,12 +65,15 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that each document names, with the places of the short phrases."""
     docs, notices = license_notices(_table(spark, sf_dir, "documents"))
     exact = F.when(F.col("exact"), F.col("start")).cast("long")
+    # A short phrase may begin the name of another license; the longer notice around it then says which.
+    around = F.max(F.when(~F.col("exact"), F.col("end"))).over(Window.partitionBy("key").orderBy("start"))
+    notices = notices.withColumn("part", F.col("exact") & F.coalesce(around >= F.col("end"), F.lit(False)))
     per_document = notices.groupBy("key").agg(
         F.count(exact).alias("n_base"),
         F.min(exact).alias("first_word"),
         F.max(exact).alias("last_word"),
         F.array_join(F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("label")))), ",").alias("base_labels"),
-        F.array_join(F.sort_array(F.collect_set("label")), ",").alias("labels"),
+        F.array_join(F.sort_array(F.collect_set(F.when(~F.col("part"), F.col("label")))), ",").alias("labels"),
         F.max("score").alias("score"),
     )
     return docs.join(per_document, "key", "left").drop("key").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})

@@ -15,6 +15,7 @@ from creatorlens.llm.components import connected_components
 from creatorlens.llm.decontamination import benchmark_overlap, covered_words, drop_contaminated
 from creatorlens.llm.licenses import license_notices
 from creatorlens.llm.personal_data import find_personal_data, mask_personal_data
+from creatorlens.llm.queries import license_labels
 from creatorlens.llm.quality_model import FactorizationMachine, quality_score, train
 from creatorlens.llm.quality_rules import keep_good_quality, quality_verdicts
 from creatorlens.llm.repeated_passages import remove_repeated_passages
@@ -257,6 +258,25 @@ def test_license_notices_and_places(spark, empty):
     assert license_notices(empty)[0].count() == 0
 
 
+def test_license_variants_are_told_apart(spark, tmp_path):
+    expected = {
+        "This work is licensed under the GNU General Public License, version 3.": "gpl-3",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "lgpl-3",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "agpl-3",
+        "This work is licensed under the GNU General Public License, version 1.": "",
+        "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": "cc-by-nd",
+        "licensed under a Creative Commons Attribution 3.0 Unported License": "cc-by",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "Licensed under CC BY-NC 4.0": "cc-by-nc",
+        "Licensed under the Apache License, Version 1.1": "",
+        "Released under the ISC License.": "isc",
+    }
+    table = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {row.doc_id: row.labels for row in license_labels(spark, str(tmp_path)).collect()}
+    assert [got[i] for i in range(len(expected))] == list(expected.values())
+
+
 def test_shards_are_even_and_keep_groups(spark, docs, empty):
     sized = lambda table: table.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("size"), F.md5(F.coalesce("text", F.lit(""))).alias("group"))
     rng = random.Random(3)
