@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creatorlens.llm.byte_bpe import ByteBpe
 from creatorlens.llm.decontamination import benchmark_overlap, covered_words
+from creatorlens.llm.lexical_search import search
 from creatorlens.llm.licenses import license_notices
 from creatorlens.llm.near_duplicates import near_duplicates
 from creatorlens.llm.personal_data import KINDS, find_personal_data
@@ -18,6 +19,8 @@ from creatorlens.llm.repeated_passages import remove_repeated_passages
 from creatorlens.llm.scratch import shared_folder
 from creatorlens.llm.sharding import assign_shards
 from creatorlens.llm.token_files import read_token_files, tokenized, write_token_files
+from creatorlens.llm.toxicity import toxicity_scores
+from creatorlens.llm.whitening import fit_whitening, whiten
 
 
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
@@ -131,3 +134,35 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_duplicates(_table(spark, sf_dir, "documents")).drop("key")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the 16 strongest principal components, scaled to a variance of 1; a row for each component."""
+    vectors = _table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors, "embedding", components=16)
+    rows = whiten(vectors, model, "embedding", "whitened").select(
+        "vec_id", F.expr("try_cast(whitened.deviation as bigint)").alias("deviation"), F.posexplode("whitened.values").alias("place", "whitened")
+    )
+    explained = F.array(*map(F.lit, model.explained)) if model.explained else F.array().cast("array<double>")
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def search_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its terms."""
+    return search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), top=50)
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scores of toxicity, learnt from two thirds of the labelled ids; the others are held out."""
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    scored = toxicity_scores(docs, labels.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -25,6 +25,11 @@ def plain_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8").translate(_SPACED).split()
 
 
+def between_spaces(text: str | None) -> bytes:
+    """The text of ``plain_words``: A-Z in lower case, and spaces for all that isn't part of a word and at both ends."""
+    return b" " + (text or "").encode("utf-8").translate(_SPACED) + b" "
+
+
 class WordHashes(dict):
     """Maps a word to the eight bytes of its hash.
 
