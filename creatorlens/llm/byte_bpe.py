@@ -7,10 +7,10 @@ Every match of the split pattern (a piece) is encoded on its own, in two tiers:
    lowest rank, the leftmost of equals, until no pair is in the vocabulary.
 
 The vocabulary file is read once, by the process that builds the plan, and broadcast: it is a model of
-fixed size. Each Python worker has one copy, which also keeps the ids of pieces it has seen, up to a fixed number,
-from task to task.
+fixed size. Each Python worker has one copy, which also keeps the ids of pieces it has seen from task to
+task, in a fixed amount of memory.
 
-Null texts give no ids, as empty texts do. Texts are encoded whole; ids outside the vocabulary fail the job.
+Null texts give no ids, as empty texts do; repeated rows get equal results, and an empty table stays empty. Texts are encoded whole; ids outside the vocabulary fail the job.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces remembered by a worker, and the longest of them in characters.
-REMEMBERED_PIECES = 900_000
+#: Memory in bytes that a worker spends on pieces it has seen, what each takes besides its text and ids, and the longest.
+REMEMBERED_BYTES = 48_000_000
+_OVERHEAD = 200
 REMEMBERED_LENGTH = 48
 
 _MASK = (1 << 64) - 1
@@ -99,6 +100,7 @@ class PieceEncoder(dict):
         self.tokens = tokens
         self.lookup = lookup
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
+        self.used = 0
 
     def __missing__(self, piece: str) -> bytes:
         raw = piece.encode("utf-8")
@@ -106,8 +108,10 @@ class PieceEncoder(dict):
         ids = [index] if index >= 0 and self.tokens[index] == raw else self.merge(raw)
         packed = np.array(ids, dtype="<u4").tobytes()
         if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_PIECES:
+            self.used += len(raw) + len(packed) + _OVERHEAD
+            if self.used > REMEMBERED_BYTES:
                 self.clear()
+                self.used = 0
             self[piece] = packed
         return packed
 

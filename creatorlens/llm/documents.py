@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def content_key(doc_id: str, text: str) -> Column:
-    """A digest of a row's id and text. Only repeated rows share one, and operators give these equal results."""
-    return F.unhex(F.md5(F.concat(F.coalesce(F.col(doc_id).cast("string"), F.lit("")), F.lit("\n"), F.coalesce(text, F.lit("")))))
+def content_key(doc_id: str, text: str, *others: str) -> Column:
+    """A digest of a row's id, text and ``others``. Only repeated rows share one, and operators give these equal results."""
+    parts = [F.coalesce(F.col(doc_id).cast("string"), F.lit("")), F.lit("\n"), F.coalesce(text, F.lit(""))]
+    if others:
+        parts.insert(0, F.to_json(F.struct(*others)))
+    return F.unhex(F.md5(F.concat(*parts)))
 
 
-def without(docs: DataFrame, rejected: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def without(docs: DataFrame, rejected: DataFrame, doc_id: str = "doc_id", text: str = "text", *others: str) -> DataFrame:
     """``docs`` without the rows whose content key is in ``rejected.key``, and with their own columns alone."""
-    whole = docs.select(F.struct(*docs.columns).alias("row"), content_key(doc_id, text).alias("key"))
+    whole = docs.select(F.struct(*docs.columns).alias("row"), content_key(doc_id, text, *others).alias("key"))
     return whole.join(rejected.select("key"), "key", "left_anti").select("row.*")

@@ -11,9 +11,9 @@ A document's set holds its distinct runs of ``SHINGLE`` words. Two sets link if
    similar documents.
 4. Links between groups remain. Sets without links so far are grouped by a shingle they share, and groups are cut into
    blocks of ``BLOCK`` sets. The token-group matrix has a row of bits for each set, and their union for each block.
-   Where two blocks share first shingles, each set of one is held against the other's union: shingles whose bit is
-   missing are in none of its sets. If too many are, the block stays closed to that set; else it is opened, and
-   their rows are compared.
+   A set is held against the union of each block with which it shares a first shingle: shingles whose bit is missing
+   are in none of the block's sets. If too many are, the block stays closed to that set; else it is opened, and their
+   rows are compared.
 
 Sets are compared by their rows of bits first, which bounds the intersection from above, and by all shingles then. Sets
 that are already connected are never compared in pairs, however many they are. Shingles and sets are known by
@@ -209,16 +209,24 @@ def _pairs_between(members: DataFrame, signatures: DataFrame, components: DataFr
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
     number = F.pmod(F.xxhash64("set"), F.ceil(F.col("size") / BLOCK))
     placed = written(groups.join(sizes, "group").select("set", F.xxhash64("group", number).alias("block")))
-    holding = known.join(placed, "set").select("shingle", "block").distinct()
+    known = known.join(placed, "set")
     held = part.join(placed, "set")
-    spans = held.groupBy("block").agg(F.min("n").alias("least"), F.max("n").alias("most"), (F.min("part") < F.max("part")).alias("mixed"))
-    of_x, of_y = (spans.select(F.col("block").alias(side), F.struct("least", "most", "mixed").alias(f"of_{side}")) for side in "xy")
-    asked = holding.withColumnRenamed("block", "x").join(holding.withColumnRenamed("block", "y"), "shingle").where("x <= y")
-    asked = asked.select("x", "y").distinct().join(of_x, "x").join(of_y, "y").where("x < y or of_x.mixed")
-    asked = asked.where(f"100 * of_x.most >= {percent} * of_y.least and 100 * of_y.most >= {percent} * of_x.least")
+    parts = F.struct(F.min("part").alias("low"), F.max("part").alias("high")).alias("parts")
+    spans = held.groupBy("block").agg(F.min("n").alias("least"), F.max("n").alias("most"), parts)
     one = F.struct("set", "part", "n", "bits")
     matrix = written(held.groupBy("block").agg(F.collect_list(one).alias("rows")))  # BLOCK rows or so
 
+    # A set asks each block that holds one of its shingles once, if another part and a fitting size may be there.
+    holding = known.select("shingle", F.col("block").alias("asked")).distinct()
+    asking = known.join(holding, "shingle").where("block <= asked").select("set", "asked").distinct()
+    asking = asking.join(part.select("set", "part", "n"), "set").join(spans.withColumnRenamed("block", "asked"), "asked")
+    asking = asking.where(f"(parts.low != part or parts.high != part) and 100 * n >= {percent} * least and 100 * most >= {percent} * n")
+    asking = written(asking.select("asked", "set"))
+    counts = asking.groupBy("asked").agg(F.count(F.lit(1)).alias("size"))
+    together = F.pmod(F.xxhash64("set"), F.ceil(F.col("size") / BLOCK)).alias("together")
+    asking = asking.join(counts, "asked").select("asked", "set", together).join(part, "set")
+    asking = asking.groupBy("asked", "together").agg(F.collect_list(one).alias("asking"))  # BLOCK rows or so
+
     @F.arrow_udf("array<struct<a: long, b: long>>")
     def open_blocks(one: pa.Array, other: pa.Array) -> pa.Array:
         pairs = []
@@ -235,9 +243,8 @@ def _pairs_between(members: DataFrame, signatures: DataFrame, components: DataFr
             pairs.append(found)
         return pa.array(pairs, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    left, right = (matrix.select(F.col("block").alias(side), F.col("rows").alias(f"of_{side}")) for side in "xy")
-    opened = asked.select("x", "y").join(left, "x").join(right, "y")
-    return opened.select(F.explode(open_blocks("of_x", "of_y")).alias("pair")).select("pair.*").distinct()
+    opened = asking.join(matrix, F.col("asked") == F.col("block"))
+    return opened.select(F.explode(open_blocks("asking", "rows")).alias("pair")).select("pair.*").distinct()
 
 
 def _columns(rows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -29,6 +29,10 @@ class Kind(NamedTuple):
     context: str | None = None
 
 
+#: Matches whose spans are gathered at a time.
+_CHUNK = 256
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -96,7 +100,14 @@ def _spans(parts: str) -> Column:
         span = F.array(F.struct(start.alias("start"), end.alias("end")))
         return F.struct(end.alias("at"), F.when(part["counts"], F.concat(total["spans"], span)).otherwise(total["spans"]).alias("spans"))
 
-    return F.coalesce(F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"], none)
+    # Adding to a list copies it, so spans are gathered in short lists first.
+    def add_chunk(total: Column, chunk: Column) -> Column:
+        own = F.aggregate(F.slice(parts, chunk * _CHUNK + 1, _CHUNK), F.struct(total["at"].alias("at"), none.alias("spans")), add)
+        return F.struct(own["at"].alias("at"), F.concat(total["lists"], F.array(own["spans"])).alias("lists"))
+
+    chunks = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / _CHUNK).cast("int"))
+    lists = F.aggregate(chunks, F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int>>>").alias("lists")), add_chunk)
+    return F.coalesce(F.when(F.size(parts) > 0, F.flatten(lists["lists"])), none)
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -145,6 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
             yield pa.RecordBatch.from_arrays(columns, ["id", "label", "slots", "values"])
 
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text")).join(F.broadcast(chosen), "id")
+    texts = texts.groupBy("id", "label").agg(F.max("text").alias("text"))  # one text for each id
     rows = texts.select("id", F.col("label").cast("int").alias("label"), "text").mapInArrow(
         extract, f"id {docs.schema[doc_id].dataType.simpleString()}, label int, slots binary, values binary"
     )

@@ -1,20 +1,20 @@
 """Rules that reject documents of poor quality, with limits taken from the corpus itself.
 
 Statistics of each text (``text_statistics``) give rates: symbols, capitals, marks, repeated lines and so on. For each
-language and source, a quantile sketch holds the distribution of each rate. Small sources use the distribution of their
-language, and small languages that of the corpus; in these, every source weighs the same. A document is rejected if any
+language and source, a quantile sketch holds the distribution of each rate. A source's limits are
+blended with those of its language, and these with the corpus's, by weights that rise with the documents each has; in the
+larger groups, every source weighs the same. A document is rejected if any
 rate lies far above its group's middle. How far is measured on the lower half alone, since junk fills the upper one: the
 upper quartile is taken to lie as far above the median as the lower one lies below, and the limit is ``FENCE`` times the
 distance between the two further up, or the rate's least step if that is more.
 
-Where junk is most of a source, its middle is junk too. So no source's limit exceeds that of its language (or the corpus,
-for small languages) by more than ``SLACK`` times.
+Where junk is most of a source, its middle is junk too. So no source's limit exceeds that of its language by more than ``SLACK`` times.
 
 Two fixed rules come first: fewer than ``MIN_WORDS`` words, or more than half of the words within repeated
 three-word windows. Rejected documents don't shape the limits.
 
 Words are runs of characters other than ASCII white space. Null texts have none. Null languages and sources are groups
-of their own. All steps are DataFrame functions.
+of their own. Repeated rows count each time and get equal verdicts; an empty table stays empty. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ FENCE = 3.0
 SLACK = 2.0
 #: Quantiles by which each source counts in its language.
 POINTS = 40
-#: Documents that a group needs for limits of its own.
+#: Documents with which a group's own limits count as much as those of the larger group around it.
 GROUP_ROWS = 200
 #: The least distance from the upper quartile at which each rate counts as unusual.
 RATES = {"symbols": 0.03, "capitals": 0.15, "marks": 0.03, "repeated_lines": 0.2, "repeated_words": 0.2}
@@ -80,7 +80,7 @@ def text_statistics(docs: DataFrame, text: str, *keep: Column) -> DataFrame:
 
 def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """The statistics of each document with ``key``, ``base_failed`` and ``kept``."""
-    columns = [content_key(doc_id, text).alias("key"), F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(source).alias("source")]
+    columns = [content_key(doc_id, text, lang, source).alias("key"), F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(source).alias("source")]
     statistics = text_statistics(docs, text, *columns)
     share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
     rates = {
@@ -103,14 +103,17 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     merged = [F.sum("n").alias("n"), *(F.kll_sketch_agg_double(r).alias(r) for r in names)]
     languages = points.groupBy("lang").agg(*merged).select(F.col("lang").alias("of"), F.struct("n", *names).alias("language"))
     whole = points.agg(*merged).first()
-    corpus = F.struct(F.lit(whole["n"]).cast("long").alias("n"), *(F.lit(whole[r]).cast("binary").alias(r) for r in names))
+    corpus = F.struct(F.lit(whole["n"]).cast("long").alias("n"), *(F.lit(whole[r] if whole["n"] else None).cast("binary").alias(r) for r in names))
     chosen = (
         groups.select("lang", "source", F.struct("n", *names).alias("own"))
         .join(languages, F.col("lang").eqNullSafe(F.col("of")))
-        .withColumn("common", F.when(F.col("language.n") >= GROUP_ROWS, F.col("language")).otherwise(corpus))
-        .withColumn("sketch", F.when(F.col("own.n") >= GROUP_ROWS, F.col("own")).otherwise(F.col("common")))
+        .withColumn("corpus", corpus)
     )
-    held = lambda rate: F.least(_limit("sketch", rate), SLACK * _limit("common", rate))
+
+    def held(rate: str) -> Column:
+        common = _blend("language", _limit("language", rate), _limit("corpus", rate))
+        return F.least(_blend("own", _limit("own", rate), common), SLACK * common)
+
     limits = chosen.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *(held(rate).alias(f"{rate}_limit") for rate in names))
     joined = measured.join(
         limits, F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source")), "left"
@@ -121,6 +124,12 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     return joined.withColumn("kept", ~F.col("base_failed") & ~unusual).drop("limit_lang", "limit_source")
 
 
+def _blend(group: str, own: Column, around: Column) -> Column:
+    """A group's limit and that of the group around it, by weights that shift smoothly with its documents."""
+    weight = F.col(f"{group}.n") / (F.col(f"{group}.n") + GROUP_ROWS)
+    return weight * own + (1 - weight) * around
+
+
 def _limit(sketch: str, rate: str) -> Column:
     low, middle = (F.kll_sketch_get_quantile_double(f"{sketch}.{rate}", F.lit(rank)) for rank in (0.25, 0.5))
     high = 2 * middle - low
@@ -130,4 +139,4 @@ def _limit(sketch: str, rate: str) -> Column:
 def keep_good_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """``docs`` without those that the rules reject."""
     rejected = quality_verdicts(docs, doc_id, text, lang, source).where(~F.col("kept")).select("key")
-    return without(docs, written(rejected), doc_id, text)
+    return without(docs, written(rejected), doc_id, text, lang, source)

@@ -67,6 +67,12 @@ class WordIds(dict):
         return array("I", ids).tobytes()
 
 
+def _words(text: str | None) -> list[bytes]:
+    """Words in lower case, as the tokenizer would make them; but control tokens are told by their case."""
+    raw = (text or "").encode("utf-8")
+    return [word if b"<" in word else word.lower() for word in raw.split()] if b"<" in raw else raw.lower().split()
+
+
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian 32-bit integers) of each text, with ``end_id`` behind the last.
 
@@ -81,7 +87,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, doc_id: str = "
         ids = words.value
         for batch in batches:
             packed = [
-                b"".join(map(ids.__getitem__, (text.as_py() or "").encode("utf-8").lower().split())) + end
+                b"".join(map(ids.__getitem__, _words(text.as_py()))) + end
                 for text in batch.column(1)
             ]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "ids"])

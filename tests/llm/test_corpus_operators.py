@@ -266,14 +266,16 @@ def test_license_variants_are_told_apart(spark, tmp_path):
         "This work is licensed under the GNU General Public License, version 1.": "",
         "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": "cc-by-nd",
         "licensed under a Creative Commons Attribution 3.0 Unported License": "cc-by",
-        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc,cc-by-nc-sa",
         "Licensed under CC BY-NC 4.0": "cc-by-nc",
         "Licensed under the Apache License, Version 1.1": "",
         "Released under the ISC License.": "isc",
     }
     table = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
     table.write.parquet(str(tmp_path / "documents.parquet"))
-    got = {row.doc_id: row.labels for row in license_labels(spark, str(tmp_path)).collect()}
+    rows = license_labels(spark, str(tmp_path)).collect()
+    got = {row.doc_id: row.labels for row in rows}
+    assert all(set(filter(None, row.base_labels.split(","))) <= set(row.labels.split(",")) for row in rows)
     assert [got[i] for i in range(len(expected))] == list(expected.values())
 
 
@@ -292,3 +294,45 @@ def test_shards_are_even_and_keep_groups(spark, docs, empty):
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
     assert assign_shards(sized(docs), 4).count() == docs.count()
     assert assign_shards(sized(empty), 4).count() == 0
+
+
+def test_control_tokens_are_told_by_their_case(spark):
+    from tokenizers import Tokenizer
+
+    path = _tokenizer("word_bpe_49k.json")
+    texts = ["end <|ENDOFTEXT|> of it", "end<|endoftext|>OF it", "A <B> c<", "<|EndOfText|>"]
+    found = tokenized(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, 2).collect()
+    library = Tokenizer.from_file(path)
+    for row in found:
+        ids = np.frombuffer(bytes(row.ids), dtype="<u4").tolist()
+        assert ids == [*library.encode(texts[row.doc_id], add_special_tokens=False).ids, 2]
+
+
+def test_one_text_in_a_good_and_a_poor_source(spark):
+    """A made-up shouting text fits one source and stays there, but stands out in the other."""
+    rng = random.Random(8)
+    text = lambda share: " ".join(word.upper() if rng.random() < share else word for word in _words(rng, 80, 5000))
+    rows = [(i, text(0.02), "en", "calm") for i in range(1500)] + [(2000 + i, text(0.97), "en", "loud") for i in range(1500)]
+    both = text(0.97)
+    docs = spark.createDataFrame([*rows, (9999, both, "en", "calm"), (9999, both, "en", "loud")], "doc_id long, text string, lang string, source string")
+    verdicts = {(row.doc_id, row.source): row.kept for row in quality_verdicts(docs).where("doc_id = 9999").collect()}
+    kept = {(row.doc_id, row.source) for row in keep_good_quality(docs).where("doc_id = 9999").collect()}
+    assert not verdicts[9999, "calm"]
+    assert kept == {key for key, good in verdicts.items() if good}
+
+
+def test_many_sets_that_share_a_first_shingle(spark):
+    """Texts with one rare passage in common, which otherwise differ, and a near copy of each hundredth."""
+    rng = random.Random(6)
+    shared = "aa bb cc dd ee"
+    texts = [f"{shared} " + " ".join(_words(rng, 40, 100_000)) for _ in range(3000)]
+    texts += [f"{text} more" for text in texts[::100]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in nd.near_duplicates(docs).collect()}
+    assert found == {i: i if i < 3000 else (i - 3000) * 100 for i in range(len(texts))}
+
+
+def test_many_addresses_in_one_text(spark):
+    text = "Mail a@b.example, " * 5000
+    spans = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans.email
+    assert [(span.start, span.end) for span in spans] == [(18 * i + 5, 18 * i + 16) for i in range(5000)]
