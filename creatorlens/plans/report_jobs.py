@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creatorlens.operators import growth, outliers, reports, trials
+from creatorlens.operators import growth, launches, outliers, reports, trials
 from creatorlens.session import prepare
 from creatorlens.sources.tables import read_table
 
@@ -120,3 +120,11 @@ def model_family_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def top_importances(spark: SparkSession, base: str) -> DataFrame:
     return trials.top_importances(_read(spark, base, "trial_log"))
+
+
+def launch_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    return launches.launch_benchmark(_read(spark, base, "videos"), _read(spark, base, "video_snapshots"))
+
+
+def point_in_time_baseline(spark: SparkSession, base: str) -> DataFrame:
+    return launches.point_in_time_baseline(_read(spark, base, "videos"), _read(spark, base, "video_snapshots"))

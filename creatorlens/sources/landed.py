@@ -188,16 +188,15 @@ def number_page_items(pages: DataFrame, keys: list[str], keep) -> DataFrame:
     """Explode page items with a 0-based position across pages (page order, then array order).
 
     ``keep`` selects the items that take a position.  Positions come from
-    per-page counts summed in page order, a table of one row per page, so no
-    window ever holds a whole key's items.
+    per-page counts summed in page order. The window adds up one row per page
+    as it reads them, so no task holds a whole key's items at once.
     """
     tagged = pages.withColumn(
         "_kept", F.filter(F.transform("items", lambda x, i: F.struct(i.alias("pos"), x.alias("item"))), lambda s: keep(s["item"]))
     ).withColumn("_cnt", F.size("_kept"))
     w = Window.partitionBy(*keys).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = tagged.select(*keys, "page", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
-    joined = tagged.drop("_cnt").join(offsets, keys + ["page"])
-    exploded = joined.select("*", F.posexplode("_kept").alias("_local", "_k")).drop("_kept", "items")
+    placed = tagged.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).drop("_cnt", "items")
+    exploded = placed.select("*", F.posexplode("_kept").alias("_local", "_k")).drop("_kept")
     return exploded.withColumn("position", (F.col("_off") + F.col("_local")).cast("int")).drop("_off", "_local")
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from creatorlens.operators import features, graph, growth, ingest, keywords, outliers, reports, trials
+from creatorlens.operators import features, graph, growth, ingest, keywords, launches, outliers, reports, trials
 from creatorlens.plans import feature_jobs, ingest_jobs, keyword_jobs, model_jobs, report_jobs
 from creatorlens.sources import channel_list, landed
 from tests.conftest import data_dir
@@ -52,6 +52,8 @@ CASES = {
     "snapshot_coverage": (growth.SNAPSHOT_COVERAGE_SQL, report_jobs.snapshot_coverage),
     "growth_deltas": (growth.GROWTH_DELTAS_SQL, report_jobs.growth_deltas),
     "top_movers": (growth.TOP_MOVERS_SQL, report_jobs.top_movers),
+    "launch_benchmark": (launches.LAUNCH_BENCHMARK_SQL, report_jobs.launch_benchmark),
+    "point_in_time_baseline": (launches.POINT_IN_TIME_BASELINE_SQL, report_jobs.point_in_time_baseline),
     "outlier_features": (outliers.OUTLIER_FEATURES_SQL, report_jobs.outlier_features),
     "model_family_summary": (trials.MODEL_FAMILY_SUMMARY_SQL, report_jobs.model_family_summary),
     "top_importances": (trials.TOP_IMPORTANCES_SQL, report_jobs.top_importances),
