@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,8 +99,21 @@ def fit_random_forest(spark: SparkSession, base: str) -> DataFrame:
     return _fit_family(spark, base, "rf")
 
 
-def fit_extra_trees(spark: SparkSession, base: str) -> DataFrame:
-    return _fit_family(spark, base, "et")
+def fit_extra_trees(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    from creatorlens.models import extra_trees
+
+    split = _time_split(spark, base).persist()
+    _, _, p = trees.sample_extra_trees(random.Random(seed), seed)
+    share = p["max_features"]
+    tries = math.sqrt(len(ft.PRE_PUBLISH_FEATURES)) if share == "sqrt" else float(share) * len(ft.PRE_PUBLISH_FEATURES)
+    model = extra_trees.fit_extra_trees(
+        split.where(~F.col("is_test")), ft.PRE_PUBLISH_FEATURES, trees=p["n_estimators"], max_depth=p["max_depth"] or 30,
+        min_leaf=p["min_samples_leaf"], tries=max(1, int(tries)), seed=seed,
+    )
+    test = split.where("is_test")
+    scored = test.select("video_id", "channel_id", "views", "baseline_views", extra_trees.predicted(test, model, ft.PRE_PUBLISH_FEATURES).alias("yhat"))
+    ratio = splits.prediction_ratio(F.col("yhat"), 50.0)
+    return scored.withColumn("pred_ratio", ratio).withColumn("pred_views", splits.predicted_views(F.col("baseline_views"), F.col("pred_ratio")))
 
 
 def fit_stochastic_boosting(spark: SparkSession, base: str) -> DataFrame:
