@@ -41,7 +41,7 @@ from creatorlens.llm.words import KeySet, WordHashes, shingle_hashes, spaced_wor
 SHINGLE = 5
 PERCENT = 80
 BLOCK = 256
-ROW_BITS = 4096
+ROW_BITS = 2048
 _CELL_BITS = 18
 
 
