@@ -156,6 +156,43 @@ def snapshot_coverage(
     )
 
 
+def channel_daily_velocity(snapshots: DataFrame) -> DataFrame:
+    """Views gained per channel and UTC day, each delta spread evenly over the time between its snapshots.
+
+    A delta gives its first and last day their shares. The days between all get the same, so they take two rows whatever
+    their number: the daily gain begins after the first day and stops with the last. A running sum over a channel's
+    days adds them up. A video's deltas follow each other, so it counts from its first snapshot to its last.
+    """
+    deltas = snapshot_deltas(snapshots)
+    day = F.lit(24 * MICROS_PER_HOUR)
+    start, end = F.unix_micros("prev_snapshot_at_utc"), F.unix_micros("snapshot_at_utc")
+    first, last = F.floor(start / day), F.floor((end - 1) / day)
+    per_day = F.col("views_delta") / (end - start) * day
+    row = lambda at, share, change, videos: F.struct(
+        at.alias("at"), share.cast("double").alias("share"), change.cast("decimal(28,12)").alias("change"), videos.cast("long").alias("videos")
+    )
+    none = F.lit(0)
+    between = F.when(last > first + 1, per_day).otherwise(none)  # a decimal: it must cancel out to the last digit
+    within = F.array(row(first, F.col("views_delta"), none, none))
+    across = F.array(
+        row(first, per_day * ((first + 1) * day - start) / day, none, none),
+        row(first + 1, none, between, none),
+        row(last, per_day * (end - last * day) / day, -between, none),
+    )
+    shares = deltas.select("channel_id", F.inline(F.when(first == last, within).otherwise(across)))
+    spans = deltas.groupBy("channel_id", "video_id").agg(F.min(first).alias("first"), F.max(last).alias("last"))
+    counts = F.array(row(F.col("first"), none, none, F.lit(1)), row(F.col("last") + 1, none, none, F.lit(-1)))
+    changes = shares.union(spans.select("channel_id", F.inline(counts))).groupBy("channel_id", "at")
+    changes = changes.agg(*(F.sum(c).alias(c) for c in ("share", "change", "videos")))
+    by_day = Window.partitionBy("channel_id").orderBy("at")
+    running = changes.select(
+        "channel_id", "at", "share", F.sum("change").over(by_day).alias("daily"), F.sum("videos").over(by_day).alias("videos"), F.lead("at").over(by_day).alias("until")
+    )
+    days = running.where("videos > 0").select("*", F.explode(F.sequence("at", F.col("until") - 1)).alias("each"))
+    gained = F.col("daily").cast("double") + F.when(F.col("each") == F.col("at"), F.col("share")).otherwise(0.0)
+    return days.select("channel_id", F.date_from_unix_date(F.col("each").cast("int")).alias("day"), gained.alias("views_gained"), "videos")
+
+
 # Reference SQL (DuckDB, tables registered as views under their names); the
 # test suite compares each growth query with it.
 _DELTAS_CTE = """
@@ -222,3 +259,17 @@ SELECT channel_id, rank, video_id, snapshot_at_utc, title, views_delta, views_pe
                                       snapshot_at_utc DESC) AS INTEGER) AS rank
     FROM growth)
 WHERE rank <= 15"""
+
+
+CHANNEL_DAILY_VELOCITY_SQL = "WITH" + _DELTAS_CTE.rstrip().rstrip(",") + """,
+days AS (
+    SELECT *, unnest(generate_series(date_trunc('day', prev_snapshot_at_utc), snapshot_at_utc, INTERVAL 1 DAY)) AS day FROM deltas
+),
+shares AS (
+    SELECT channel_id, video_id, CAST(day AS DATE) AS day, views_delta,
+           epoch_us(least(snapshot_at_utc, day + INTERVAL 1 DAY)) - epoch_us(greatest(prev_snapshot_at_utc, day)) AS part,
+           epoch_us(snapshot_at_utc) - epoch_us(prev_snapshot_at_utc) AS whole
+    FROM days
+)
+SELECT channel_id, day, sum(views_delta * (part / whole)) AS views_gained, count(DISTINCT video_id) AS videos
+FROM shares WHERE part > 0 GROUP BY channel_id, day"""

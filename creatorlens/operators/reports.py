@@ -8,14 +8,18 @@ bounded top-k windows, which Spark limits on the map side before shuffling.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import safe_div
-from creatorlens.plans.skew import DEFAULT_CHUNK_ROWS, chunk_by_order
+from creatorlens.plans.skew import DEFAULT_CHUNK_ROWS, chunk_by_order, exact_median
 
 PRESETS = {"7d": 7, "28d": 28, "90d": 90, "180d": 180, "365d": 365, "all": None}
 DEFAULT_PRESET = "180d"
+#: A preset's name, or the first and last UTC date of a range of one's own.
+DateRange = str | tuple[dt.date, dt.date]
 LONG_MAX = 9_223_372_036_854_775_807
 
 
@@ -32,26 +36,49 @@ def engagement_ratios(videos: DataFrame) -> DataFrame:
     )
 
 
-def preset_bounds(videos: DataFrame, preset: str = DEFAULT_PRESET) -> DataFrame:
-    """Per channel: range_start and range_end of a preset window anchored at its latest upload date."""
-    days = PRESETS[preset]
+def range_bounds(videos: DataFrame, dates: DateRange = DEFAULT_PRESET) -> DataFrame:
+    """Per channel: range_start and range_end.
+
+    A preset window ends at the channel's latest upload date. A range of one's own is cut to the channel's uploads; one
+    that begins after the last of them becomes the day it ends on.
+    """
     dated = videos.where(F.col("published_at").isNotNull())
     per_channel = dated.groupBy("channel_id").agg(
         F.min(F.to_date("published_at")).alias("_min_d"), F.max(F.to_date("published_at")).alias("range_end")
     )
+    if not isinstance(dates, str):
+        start, end = (F.lit(date).cast("date") for date in dates)
+        end = F.least(end, "range_end")
+        return per_channel.select("channel_id", F.least(F.greatest(start, "_min_d"), end).alias("range_start"), end.alias("range_end"))
+    days = PRESETS[dates]
     start = F.col("_min_d") if days is None else F.greatest(F.date_sub("range_end", days), F.col("_min_d"))
     return per_channel.select("channel_id", start.alias("range_start"), "range_end")
 
 
-def videos_in_preset_range(videos: DataFrame, preset: str = DEFAULT_PRESET) -> DataFrame:
-    """Stored videos whose UTC publish date lies in their channel's preset window, all stored columns kept."""
+def videos_in_preset_range(videos: DataFrame, preset: DateRange = DEFAULT_PRESET) -> DataFrame:
+    """Stored videos whose UTC publish date lies in their channel's range, a preset or one's own; all columns kept."""
     dated = videos.where(F.col("published_at").isNotNull())
-    bounds = preset_bounds(videos, preset)
+    bounds = range_bounds(videos, preset)
     return dated.join(bounds, "channel_id").where(
         F.to_date("published_at").between(F.col("range_start"), F.col("range_end"))
     )
 
 
+def period_report(videos: DataFrame, dates: DateRange, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Per channel: uploads, views, median views, mean engagement and best video of a date range, also without uploads."""
+    counted = videos_in_preset_range(videos, dates)
+    engagement = safe_div(F.col("likes") + F.col("comments"), "views")
+    sums = counted.groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("uploads"),
+        F.sum("views").alias("views"),
+        F.avg(engagement).alias("mean_engagement"),
+        F.min_by("video_id", F.struct(-F.col("views"), "video_id")).alias("top_video_id"),
+    )
+    median = exact_median(counted, "channel_id", F.col("views"), ["video_id"], F.col("views").cast("double"), "median_views", chunk_rows)
+    found = range_bounds(videos, dates).join(sums, "channel_id", "left").join(median, "channel_id", "left").fillna(0, ["uploads", "views"])
+    return found.select("channel_id", "range_start", "range_end", "uploads", "views", "median_views", "mean_engagement", "top_video_id")
+
+
 def bucket_start(ts: str | Column, granularity: str) -> Column:
     ts = F.col(ts) if isinstance(ts, str) else ts
     if granularity == "day":
@@ -301,3 +328,17 @@ FROM grouped"""
 
 EXPORT_RAW_CSV_SQL = """
 SELECT video_id, channel_id, title, published_at AS published, duration_sec, views, likes, comments FROM videos"""
+
+
+PERIOD_REPORT_SQL = """
+WITH dated AS (SELECT *, CAST(published_at AS DATE) AS d FROM videos WHERE published_at IS NOT NULL),
+ranges AS (
+    SELECT channel_id, least(greatest(DATE '2023-10-01', min(d)), least(DATE '2023-12-31', max(d))) AS range_start,
+           least(DATE '2023-12-31', max(d)) AS range_end
+    FROM dated GROUP BY channel_id
+)
+SELECT r.channel_id, r.range_start, r.range_end, count(v.video_id) AS uploads, CAST(coalesce(sum(v.views), 0) AS BIGINT) AS views,
+       median(v.views) AS median_views, avg((v.likes + v.comments) / nullif(v.views, 0)) AS mean_engagement,
+       first(v.video_id ORDER BY v.views DESC, v.video_id) AS top_video_id
+FROM ranges r LEFT JOIN dated v ON v.channel_id = r.channel_id AND v.d BETWEEN r.range_start AND r.range_end
+GROUP BY ALL"""

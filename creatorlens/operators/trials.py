@@ -85,6 +85,14 @@ def top_importances(trial_log: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def best_trial_importances(trial_log: DataFrame, k: int = 10) -> DataFrame:
+    """The k features that help each search's best model most, by mean importance with its sign."""
+    best = leaderboard(trial_log).where("is_best").select("run_id", "trial")
+    entries = latest_trials(trial_log).join(best, ["run_id", "trial"]).select("run_id", "split_mode", "trial", "model", F.inline("importances"))
+    ranked = top_k(entries, ["run_id", "split_mode"], [F.desc_nulls_last("mean"), F.asc("feature")], k)
+    return ranked.select("run_id", "split_mode", F.col("rank").cast("int").alias("rank"), "trial", "model", "feature", "mean", "std")
+
+
 # Reference SQL (DuckDB, tables registered as views under their names); the
 # test suite compares each trial-log query with it.
 _LATEST_CTE = """
@@ -114,3 +122,14 @@ SELECT run_id, split_mode, rank, trial, model, ok, score, error, params, rank =
     SELECT *, CAST(row_number() OVER (PARTITION BY run_id, split_mode ORDER BY ok DESC, score ASC NULLS LAST, trial)
                    AS INTEGER) AS rank
     FROM latest)"""
+
+
+BEST_TRIAL_IMPORTANCES_SQL = "WITH" + _LATEST_CTE + """,
+best AS (
+    SELECT * FROM latest
+    QUALIFY row_number() OVER (PARTITION BY run_id, split_mode ORDER BY ok DESC, score ASC NULLS LAST, trial) = 1
+),
+entries AS (SELECT run_id, split_mode, trial, model, unnest(importances) AS imp FROM best WHERE ok = 1)
+SELECT run_id, split_mode, trial, model, imp.feature AS feature, imp.mean AS mean, imp.std AS std,
+       CAST(row_number() OVER (PARTITION BY run_id, split_mode ORDER BY imp.mean DESC NULLS LAST, imp.feature) AS INTEGER) AS rank
+FROM entries QUALIFY rank <= 10"""

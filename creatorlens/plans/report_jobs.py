@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creatorlens.operators import growth, launches, outliers, reports, trials
@@ -128,3 +130,17 @@ def launch_benchmark(spark: SparkSession, base: str) -> DataFrame:
 
 def point_in_time_baseline(spark: SparkSession, base: str) -> DataFrame:
     return launches.point_in_time_baseline(_read(spark, base, "videos"), _read(spark, base, "video_snapshots"))
+
+
+def period_report(
+    spark: SparkSession, base: str, start: dt.date = dt.date(2023, 10, 1), end: dt.date = dt.date(2023, 12, 31)
+) -> DataFrame:
+    return reports.period_report(_read(spark, base, "videos"), (start, end))
+
+
+def best_trial_importances(spark: SparkSession, base: str) -> DataFrame:
+    return trials.best_trial_importances(_read(spark, base, "trial_log"))
+
+
+def channel_daily_velocity(spark: SparkSession, base: str) -> DataFrame:
+    return growth.channel_daily_velocity(_read(spark, base, "video_snapshots"))

@@ -54,6 +54,9 @@ CASES = {
     "top_movers": (growth.TOP_MOVERS_SQL, report_jobs.top_movers),
     "launch_benchmark": (launches.LAUNCH_BENCHMARK_SQL, report_jobs.launch_benchmark),
     "point_in_time_baseline": (launches.POINT_IN_TIME_BASELINE_SQL, report_jobs.point_in_time_baseline),
+    "period_report": (reports.PERIOD_REPORT_SQL, report_jobs.period_report),
+    "best_trial_importances": (trials.BEST_TRIAL_IMPORTANCES_SQL, report_jobs.best_trial_importances),
+    "channel_daily_velocity": (growth.CHANNEL_DAILY_VELOCITY_SQL, report_jobs.channel_daily_velocity),
     "outlier_features": (outliers.OUTLIER_FEATURES_SQL, report_jobs.outlier_features),
     "model_family_summary": (trials.MODEL_FAMILY_SUMMARY_SQL, report_jobs.model_family_summary),
     "top_importances": (trials.TOP_IMPORTANCES_SQL, report_jobs.top_importances),
