@@ -25,6 +25,7 @@ Rows with equal ids and texts get equal results. Null ids are never the smallest
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -41,7 +42,7 @@ from creatorlens.llm.words import KeySet, WordHashes, shingle_hashes, spaced_wor
 SHINGLE = 5
 PERCENT = 80
 BLOCK = 256
-ROW_BITS = 2048
+ROW_BITS = 4096
 _CELL_BITS = 18
 
 
@@ -68,13 +69,14 @@ def _common(texts: DataFrame, hashes: Callable[[], WordHashes]) -> np.ndarray:
 
 
 def _bits(shingles: np.ndarray) -> bytes:
+    """A set's row of bits, compressed: most are 0, and rows are copied to each block that they are held against."""
     row = np.zeros(ROW_BITS, dtype=np.uint8)
     row[(shingles & np.uint64(ROW_BITS - 1)).astype(np.int64)] = 1
-    return np.packbits(row).tobytes()
+    return zlib.compress(np.packbits(row).tobytes(), 6, wbits=-15)
 
 
 def _rows_of_bits(column: pa.Array) -> np.ndarray:
-    return np.stack([np.frombuffer(row.as_buffer(), dtype=np.uint64) for row in column]) if len(column) else np.empty((0, ROW_BITS // 64), np.uint64)
+    return np.stack([np.frombuffer(zlib.decompress(row.as_py(), wbits=-15), dtype=np.uint64) for row in column]) if len(column) else np.empty((0, ROW_BITS // 64), np.uint64)
 
 
 def _missing(one: np.ndarray, other: np.ndarray) -> np.ndarray:
