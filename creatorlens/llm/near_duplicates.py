@@ -13,7 +13,8 @@ A document's set holds its distinct runs of ``SHINGLE`` words. Two sets link if
    blocks of ``BLOCK`` sets. The token-group matrix has a row of bits for each set, and their union for each block.
    A set is held against the union of each block with which it shares a first shingle: shingles whose bit is missing
    are in none of the block's sets. If too many are, the block stays closed to that set; else it is opened, and their
-   rows are compared.
+   rows are compared. Rows are as long as their sets are large, or large sets would fill them and pass for similar. The
+   sets of a block have rows of one length, and longer ones are folded where two lengths meet.
 
 Sets are compared by their rows of bits first, which bounds the intersection from above, and by all shingles then. Sets
 that are already connected are never compared in pairs, however many they are. Shingles and sets are known by
@@ -42,7 +43,7 @@ from creatorlens.llm.words import KeySet, WordHashes, shingle_hashes, spaced_wor
 SHINGLE = 5
 PERCENT = 80
 BLOCK = 256
-ROW_BITS = 4096
+ROW_WIDTH = 12  # rows have at least two to this power bits, and four for each shingle
 _CELL_BITS = 18
 
 
@@ -70,13 +71,25 @@ def _common(texts: DataFrame, hashes: Callable[[], WordHashes]) -> np.ndarray:
 
 def _bits(shingles: np.ndarray) -> bytes:
     """A set's row of bits, compressed: most are 0, and rows are copied to each block that they are held against."""
-    row = np.zeros(ROW_BITS, dtype=np.uint8)
-    row[(shingles & np.uint64(ROW_BITS - 1)).astype(np.int64)] = 1
+    bits = 1 << max(ROW_WIDTH, (4 * len(shingles) - 1).bit_length())
+    row = np.zeros(bits, dtype=np.uint8)
+    row[(shingles & np.uint64(bits - 1)).astype(np.int64)] = 1
     return zlib.compress(np.packbits(row).tobytes(), 6, wbits=-15)
 
 
-def _rows_of_bits(column: pa.Array) -> np.ndarray:
-    return np.stack([np.frombuffer(zlib.decompress(row.as_py(), wbits=-15), dtype=np.uint64) for row in column]) if len(column) else np.empty((0, ROW_BITS // 64), np.uint64)
+def _width(n: str) -> Column:
+    """The length of the row of a set with ``n`` shingles, as a power of two."""
+    return F.greatest(F.lit(ROW_WIDTH), F.length(F.bin(4 * F.col(n) - 1)))
+
+
+def _row_of_bits(row: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(row.as_py(), wbits=-15), dtype=np.uint64)
+
+
+def _of_one_length(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both rows, or arrays of rows, with the longer ones folded to the length of the others."""
+    words = min(one.shape[-1], other.shape[-1])
+    return tuple(np.bitwise_or.reduce(rows.reshape(*rows.shape[:-1], -1, words), axis=-2) for rows in (one, other))
 
 
 def _missing(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -89,8 +102,12 @@ def _similar(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame
 
     @F.arrow_udf("boolean")
     def may_link(n_a: pa.Array, n_b: pa.Array, bits_a: pa.Array, bits_b: pa.Array) -> pa.Array:
-        x, y, a, b = n_a.to_numpy(), n_b.to_numpy(), _rows_of_bits(bits_a), _rows_of_bits(bits_b)
-        both = np.minimum(x - _missing(a, b), y - _missing(b, a))
+        x, y, lacking = n_a.to_numpy(), n_b.to_numpy(), []
+        for one, other in zip(bits_a, bits_b, strict=True):
+            a, b = _of_one_length(_row_of_bits(one), _row_of_bits(other))
+            lacking.append((_missing(a, b), _missing(b, a)))
+        of_a, of_b = np.array(lacking, dtype=np.int64).reshape(-1, 2).T
+        both = np.minimum(x - of_a, y - of_b)
         return pa.array(100 * both >= percent * (x + y - both))
 
     one, other = (signatures.select(F.col("set").alias(s), F.col("n").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}")) for s in "ab")
@@ -201,16 +218,16 @@ def _pairs_between(members: DataFrame, signatures: DataFrame, components: DataFr
     """Pairs ``a`` and ``b`` of sets in different components that may link."""
     part = signatures.join(components.withColumnRenamed("node", "set"), "set", "left").select("set", "n", "bits", "component")
     part = written(part.withColumn("part", F.coalesce("component", "set")))
-    known = members.join(part.select("set", "part", "component"), "set")
+    known = members.join(part.select("set", "part", "component", _width("n").alias("width")), "set")
     mixed = known.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("sets"))
     known = written(known.join(mixed.where("low < high").select("shingle", "sets"), "shingle"))
 
     # Sets without links are grouped by the most common shingle they are known by, so that similar ones meet in blocks.
     home = F.coalesce(F.max("component"), F.max_by("shingle", F.col("sets")))
-    groups = known.groupBy("set").agg(home.alias("group"))
-    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    groups = known.groupBy("set", "width").agg(home.alias("group"))
+    sizes = groups.groupBy("group", "width").agg(F.count(F.lit(1)).alias("size"))
     number = F.pmod(F.xxhash64("set"), F.ceil(F.col("size") / BLOCK))
-    placed = written(groups.join(sizes, "group").select("set", F.xxhash64("group", number).alias("block")))
+    placed = written(groups.join(sizes, ["group", "width"]).select("set", F.xxhash64("group", "width", number).alias("block")))
     known = known.join(placed, "set")
     held = part.join(placed, "set")
     parts = F.struct(F.min("part").alias("low"), F.max("part").alias("high")).alias("parts")
@@ -223,11 +240,11 @@ def _pairs_between(members: DataFrame, signatures: DataFrame, components: DataFr
     asking = known.join(holding, "shingle").where("block <= asked").select("set", "asked").distinct()
     asking = asking.join(part.select("set", "part", "n"), "set").join(spans.withColumnRenamed("block", "asked"), "asked")
     asking = asking.where(f"(parts.low != part or parts.high != part) and 100 * n >= {percent} * least and 100 * most >= {percent} * n")
-    asking = written(asking.select("asked", "set"))
-    counts = asking.groupBy("asked").agg(F.count(F.lit(1)).alias("size"))
+    asking = written(asking.select("asked", "set", _width("n").alias("width")))
+    counts = asking.groupBy("asked", "width").agg(F.count(F.lit(1)).alias("size"))
     together = F.pmod(F.xxhash64("set"), F.ceil(F.col("size") / BLOCK)).alias("together")
-    asking = asking.join(counts, "asked").select("asked", "set", together).join(part, "set")
-    asking = asking.groupBy("asked", "together").agg(F.collect_list(one).alias("asking"))  # BLOCK rows or so
+    asking = asking.join(counts, ["asked", "width"]).select("asked", "width", "set", together).join(part, "set")
+    asking = asking.groupBy("asked", "width", "together").agg(F.collect_list(one).alias("asking"))  # BLOCK rows or so
 
     @F.arrow_udf("array<struct<a: long, b: long>>")
     def open_blocks(one: pa.Array, other: pa.Array) -> pa.Array:
@@ -235,6 +252,7 @@ def _pairs_between(members: DataFrame, signatures: DataFrame, components: DataFr
         for x, y in zip(one, other, strict=True):
             sets, parts, n, bits = _columns(x.values)
             other_sets, other_parts, m, other_bits = _columns(y.values)
+            bits, other_bits = _of_one_length(bits, other_bits)
             union = np.bitwise_or.reduce(other_bits)
             found = []
             for i in np.flatnonzero(100 * (n - _missing(bits, union)) >= percent * n):
@@ -250,7 +268,7 @@ def _pairs_between(members: DataFrame, signatures: DataFrame, components: DataFr
 
 
 def _columns(rows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    return *(rows.field(name).to_numpy() for name in ("set", "part", "n")), _rows_of_bits(rows.field("bits"))
+    return *(rows.field(name).to_numpy() for name in ("set", "part", "n")), np.stack([_row_of_bits(row) for row in rows.field("bits")])
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = PERCENT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
