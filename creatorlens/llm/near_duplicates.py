@@ -53,7 +53,11 @@ def _shingle_set(text: str | None, hashes: WordHashes) -> np.ndarray:
 
 
 def _common(texts: DataFrame, hashes: Callable[[], WordHashes]) -> np.ndarray:
-    """How common shingles are, as powers of two by the first bits of their hash; a table of fixed size."""
+    """How common shingles are by the first bits of their hash; a table of fixed size.
+
+    Many rare shingles share a cell, but counts are kept exact: a set begins with its lowest cells, and a shingle that is only
+    a little more common than others is hardly ever among them.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << _CELL_BITS, dtype=np.int64)
@@ -64,9 +68,9 @@ def _common(texts: DataFrame, hashes: Callable[[], WordHashes]) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "n"])
 
     rows = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << _CELL_BITS)
+    counts = np.zeros(1 << _CELL_BITS, dtype=np.int64)
     counts[rows["cell"].to_numpy()] = rows["n"].to_numpy()
-    return np.log2(np.maximum(counts / max(1.0, counts.mean()), 1)).astype(np.uint64)
+    return counts
 
 
 def _bits(shingles: np.ndarray) -> bytes:
@@ -169,8 +173,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, doc_id: str = "doc_
                 first = row = None
                 if n and name not in seen:
                     seen.add(name)
-                    order = common.value[(shingles >> np.uint64(64 - _CELL_BITS)).astype(np.int64)] << np.uint64(58) | shingles >> np.uint64(6)
-                    first = shingles[np.argsort(order)[: n - -(-n * percent // 100) + 1]].view(np.int64)
+                    counts = common.value[(shingles >> np.uint64(64 - _CELL_BITS)).astype(np.int64)]
+                    first = shingles[np.argsort(counts, kind="stable")[: n - -(-n * percent // 100) + 1]].view(np.int64)
                     row = _bits(shingles)
                 sizes.append(n)
                 names.append(name)
