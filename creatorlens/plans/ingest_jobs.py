@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creatorlens.operators import ingest
-from creatorlens.session import prepare
+from creatorlens.operators import backfill, ingest
+from creatorlens.session import new_folder, prepare
 from creatorlens.sources import channel_list as cl
 from creatorlens.sources import landed
 from creatorlens.sources.tables import read_table
+from creatorlens.sources.warehouse import Warehouse
 
 
 def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -95,3 +96,9 @@ def harvest_channels(spark: SparkSession, base: str) -> DataFrame:
         t["channels"], t["videos"], t["video_snapshots"], t["fetch_log"],
     )
     return plan.report
+
+
+def backfill_uploads(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Runs on the warehouse at ``root``, by default a new one that begins with the stored tables."""
+    warehouse = Warehouse(prepare(spark), root or new_folder(spark, "warehouse"), seed=base)
+    return backfill.run_backfill(warehouse, _read(spark, base, "playlist_pages"), _read(spark, base, "video_responses"))

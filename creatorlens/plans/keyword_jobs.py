@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creatorlens.operators import graph, keywords, sketches
+from creatorlens.operators import graph, keywords, session_overlap, sketches
 from creatorlens.session import prepare
 from creatorlens.sources import landed
 from creatorlens.sources.tables import read_table
@@ -120,3 +120,8 @@ def topic_graph(spark: SparkSession, base: str, max_nodes: int = 250) -> DataFra
 def approx_tag_frequency(spark: SparkSession, base: str) -> DataFrame:
     _, videos = _landed(spark, base)
     return sketches.approx_tag_frequency(videos)
+
+
+def keyword_session_overlap(spark: SparkSession, base: str) -> DataFrame:
+    search, _ = _landed(spark, base)
+    return session_overlap.keyword_session_overlap(search)

@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creatorlens.operators import growth, launches, outliers, reports, trials
-from creatorlens.session import prepare
+from creatorlens.operators import audit, growth, launches, outliers, reports, title_words, trials
+from creatorlens.session import new_folder, prepare
 from creatorlens.sources.tables import read_table
 
 
@@ -144,3 +144,13 @@ def best_trial_importances(spark: SparkSession, base: str) -> DataFrame:
 
 def channel_daily_velocity(spark: SparkSession, base: str) -> DataFrame:
     return growth.channel_daily_velocity(_read(spark, base, "video_snapshots"))
+
+
+def audit_warehouse(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Broken rows go to ``path``, by default a new folder."""
+    tables = (_read(spark, base, name) for name in ("channels", "videos", "video_snapshots"))
+    return audit.audit_warehouse(*tables, path or new_folder(spark, "audit"))
+
+
+def title_word_lift(spark: SparkSession, base: str, baseline_n: int = 10) -> DataFrame:
+    return title_words.title_word_lift(_read(spark, base, "videos"), baseline_n)

@@ -9,7 +9,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from creatorlens.operators import features, graph, growth, ingest, keywords, launches, outliers, reports, trials
+from creatorlens.operators import audit, backfill, features, graph, growth, ingest, keywords, launches, outliers, reports
+from creatorlens.operators import session_overlap, title_words, trials
 from creatorlens.plans import feature_jobs, ingest_jobs, keyword_jobs, model_jobs, report_jobs
 from creatorlens.sources import channel_list, landed
 from tests.conftest import data_dir
@@ -57,6 +58,10 @@ CASES = {
     "period_report": (reports.PERIOD_REPORT_SQL, report_jobs.period_report),
     "best_trial_importances": (trials.BEST_TRIAL_IMPORTANCES_SQL, report_jobs.best_trial_importances),
     "channel_daily_velocity": (growth.CHANNEL_DAILY_VELOCITY_SQL, report_jobs.channel_daily_velocity),
+    "audit_warehouse": (audit.AUDIT_WAREHOUSE_SQL, report_jobs.audit_warehouse),
+    "title_word_lift": (title_words.TITLE_WORD_LIFT_SQL, report_jobs.title_word_lift),
+    "keyword_session_overlap": (session_overlap.KEYWORD_SESSION_OVERLAP_SQL, keyword_jobs.keyword_session_overlap),
+    "backfill_uploads": (backfill.BACKFILL_UPLOADS_SQL, ingest_jobs.backfill_uploads),
     "outlier_features": (outliers.OUTLIER_FEATURES_SQL, report_jobs.outlier_features),
     "model_family_summary": (trials.MODEL_FAMILY_SUMMARY_SQL, report_jobs.model_family_summary),
     "top_importances": (trials.TOP_IMPORTANCES_SQL, report_jobs.top_importances),
