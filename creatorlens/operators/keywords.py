@@ -3,15 +3,19 @@
 A keyword session (``query_id``) holds the landed search pages for one query,
 plus landed related-video lists for its first hits (anchors).  Everything here
 answers for all sessions at once: per-session lists are bounded (a few pages of
-hits), and the catalog search joins query tokens to catalog tokens, broadcasting
-the query side when its measured size allows.
+hits), and the catalog search counts matches in blocks, so only the best ones
+are shuffled.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import days_between, digits_to_long, iso_instant
@@ -29,7 +33,9 @@ from creatorlens.sources.landed import (
 )
 
 DEFAULT_AS_OF = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
-BROADCAST_QUERY_TOKENS = 2_000_000
+#: Queries and videos that meet in one task of a catalog search.
+QUERY_BLOCK = 20_000
+VIDEO_BLOCK = 50_000
 
 
 def seed_anchors(seeds: DataFrame, anchors: int = 2) -> DataFrame:
@@ -238,31 +244,90 @@ def search_catalog_for(
     published_after: dt.datetime | None = None,
     published_before: dt.datetime | None = None,
 ) -> DataFrame:
-    """Ranked catalog matches per query key: relevance = distinct query tokens found in the video's tokens."""
-    q_tokens = queries.select(*keys, F.explode(F.array_distinct(title_tokens(F.col(text_col)))).alias("token"))
+    """Ranked catalog matches per query key: relevance = distinct query tokens found in the video's tokens.
+
+    Most sessions match a large share of the catalog, so matches are never rows of their own. Blocks of queries meet
+    blocks of videos, and each meeting gives one row per query: its number of matches and its best ``max_results``.
+    """
     if language is not None:
         cat = cat.where(F.col("language") == language)
     if published_after is not None:
         cat = cat.where(F.col("published_at") > F.lit(published_after).cast("timestamp"))
     if published_before is not None:
         cat = cat.where(F.col("published_at") < F.lit(published_before).cast("timestamp"))
-    v_tokens = cat.select("video_id", F.explode("tokens").alias("token"))
-    # The query side is tiny next to the catalog; broadcast it when its measured size allows,
-    # so the exploded catalog is never shuffled on hot tokens.
-    if q_tokens.count() <= BROADCAST_QUERY_TOKENS:
-        q_tokens = F.broadcast(q_tokens)
-    matches = v_tokens.join(q_tokens, "token").groupBy(*keys, "video_id").agg(F.count(F.lit(1)).cast("int").alias("relevance"))
-    matches = matches.join(cat.select("video_id", "views", "likes", "published_at"), "video_id")
-    totals = matches.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"))
-    rating = F.try_divide(F.col("likes").cast("double"), F.col("views").cast("double"))
-    orders = {
-        "relevance": [F.col("relevance").desc(), F.col("views").desc()],
-        "viewCount": [F.col("views").desc()],
-        "date": [F.col("published_at").desc()],
-        "rating": [rating.desc_nulls_last()],
-    }
-    ranked = top_k(matches, keys, orders[order] + [F.col("video_id").asc()], max_results)
-    return ranked.join(totals, keys).select(*keys, "rank", "video_id", "relevance", "total")
+    value = {
+        "relevance": F.col("views"),
+        "viewCount": F.col("views"),
+        "date": F.unix_micros("published_at"),
+        "rating": F.try_divide(F.col("likes").cast("double"), F.col("views").cast("double")),
+    }[order]
+    asked = queries.select(*keys, F.array_distinct(title_tokens(F.col(text_col))).alias("tokens"))
+    asked = asked.where(F.size("tokens") > 0).dropna(subset=keys)
+    videos = cat.select("video_id", value.alias("value"), "tokens").where("video_id is not null and size(tokens) > 0")
+    query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
+    video_blocks = max(1, -(-videos.count() // VIDEO_BLOCK))
+
+    def block(of: list[str], blocks: int) -> Column:
+        return F.pmod(F.xxhash64(*of), F.lit(blocks)).cast("int")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    asked = asked.withColumn("_q", block(keys, query_blocks)).withColumn("_v", every(video_blocks))
+    videos = videos.withColumn("_v", block(["video_id"], video_blocks)).withColumn("_q", every(query_blocks))
+    names = ", ".join(f"`{key}` {asked.schema[key].dataType.simpleString()}" for key in keys)
+    best_type = f"array<struct<relevance: int, value: {videos.schema['value'].dataType.simpleString()}, video_id: string>>"
+    found = asked.groupBy("_q", "_v").cogroup(videos.groupBy("_q", "_v")).applyInArrow(
+        best_matches(keys, order == "relevance", max_results), f"{names}, matches long, best {best_type}"
+    )
+    found = found.withColumn("total", F.sum("matches").over(Window.partitionBy(*keys)))
+    first = [F.col("relevance").desc()] if order == "relevance" else []
+    ranked = top_k(found.select(*keys, "total", F.inline("best")), keys, [*first, F.col("value").desc_nulls_last(), F.col("video_id").asc()], max_results)
+    return ranked.select(*keys, "rank", "video_id", "relevance", "total")
+
+
+def best_matches(keys: list[str], by_relevance: bool, k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """For a block of queries and one of videos: per query with matches, how many there are and the ``k`` best."""
+
+    def match(asked: pa.Table, videos: pa.Table) -> pa.Table:
+        videos = videos.sort_by([("value", "descending"), ("video_id", "ascending")])
+        tokens = videos["tokens"].combine_chunks()
+        words = tokens.flatten().dictionary_encode()
+        row_of = np.repeat(np.arange(len(videos)), tokens.value_lengths().to_numpy(zero_copy_only=False))
+        codes = words.indices.to_numpy()
+        # The videos of each word, best first, stand side by side.
+        videos_of = row_of[np.argsort(codes, kind="stable")]
+        starts = np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=len(words.dictionary)))])
+        wanted = asked["tokens"].combine_chunks()
+        numbers = pc.fill_null(pc.index_in(wanted.flatten(), value_set=words.dictionary), -1).to_numpy()
+        ends = np.cumsum(wanted.value_lengths().to_numpy(zero_copy_only=False))
+        query, matches, places, relevances = [], [], [], []
+        for i, own in enumerate(np.split(numbers, ends[:-1])):
+            rows = [videos_of[starts[word] : starts[word + 1]] for word in own if word >= 0]
+            if not rows:
+                continue
+            relevance = np.bincount(np.concatenate(rows), minlength=len(videos))
+            hits = np.flatnonzero(relevance)
+            levels = range(len(rows), 0, -1) if by_relevance else [None]
+            best = hits[:0]
+            for level in levels:
+                at = hits if level is None else hits[relevance[hits] == level]
+                best = np.concatenate([best, at[: k - len(best)]])
+                if len(best) == k:
+                    break
+            query.append(i)
+            matches.append(len(hits))
+            places.append(best)
+            relevances.append(relevance[best])
+        sizes = np.cumsum([0, *map(len, places)])
+        at = np.concatenate([*places, np.zeros(0, dtype=np.int64)])
+        relevance = pa.array(np.concatenate([*relevances, np.zeros(0, dtype=np.int64)]), pa.int32())
+        taken = videos.select(["value", "video_id"]).take(pa.array(at, pa.int64())).combine_chunks()
+        columns = [relevance, *(column.combine_chunks() for column in taken.columns)]
+        best = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(columns, ["relevance", "value", "video_id"]))
+        return asked.select(keys).take(pa.array(query, pa.int64())).append_column("matches", pa.array(matches, pa.int64())).append_column("best", best)
+
+    return match
 
 
 def search_catalog(search_responses: DataFrame, video_responses: DataFrame, order: str = "relevance",
