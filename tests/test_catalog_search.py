@@ -52,3 +52,25 @@ def test_matches_are_not_rows_of_a_join(made_up, capsys):
     _, _, asked, cat = made_up
     keywords.search_catalog_for(asked, ["query_id"], "q", cat).explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_related_videos_equal_brute_force(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(keywords, "VIDEO_BLOCK", 50, raising=False)
+    search, videos = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("search_responses", "video_responses"))
+    cat = [(row.video_id, row.views, set(row.tokens)) for row in keywords.catalog(videos).collect()]
+    anchored = keywords.anchors_with_titles(search, videos)
+    asked = keywords.title_to_query(anchored).where("query is not null").withColumn("tokens", keywords.title_tokens("query"))
+    expected = set()
+    for row in asked.collect():
+        hits = sorted((-len(set(row.tokens) & tokens), -views, video) for video, views, tokens in cat if set(row.tokens) & tokens)
+        others = [video for _, _, video in hits[:15] if video != row.anchor][:10]
+        expected |= {(row.query_id, row.anchor, i + 1, video) for i, video in enumerate(others)}
+    found, _ = keywords.related_videos(search, videos)
+    assert expected and {(r.query_id, r.anchor, r["rank"], r.related) for r in found.collect()} == expected
+
+
+def test_related_videos_join_no_words(spark, small_dir, capsys):
+    """Titles share words with much of the catalog, so words must not be joined."""
+    found, _ = keywords.related_videos(*(spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("search_responses", "video_responses")))
+    found.explain()
+    assert "[token#" not in capsys.readouterr().out
