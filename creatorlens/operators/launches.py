@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import MICROS_PER_DAY, safe_div
 from creatorlens.operators.features import clean_rows
-from creatorlens.plans.skew import DEFAULT_CHUNK_ROWS, chunk_by_order, chunk_for_history
+from creatorlens.plans.skew import DEFAULT_CHUNK_ROWS, chunk_for_history, cut_points, with_range
 
 AGES = (7, 28)
 
@@ -77,20 +77,21 @@ def point_in_time_baseline(videos: DataFrame, snapshots: DataFrame, n: int = 10,
     range begins with the last snapshots of the uploads that were remembered at its start.
     """
     uploads = clean_rows(videos)
-    shots = _taken(snapshots, uploads).withColumn("early", F.col("taken") <= F.col("published"))
-    # A snapshot counts for later uploads alone. One taken before its own upload came out counts from then on.
-    shots = shots.select(
-        "channel_id", "video_id", "published", F.greatest("taken", "published").alias("at"), F.col("early").cast("int").alias("late_order"), F.lit(1).alias("kind"), "taken", "landed", "seen"
-    )
     published = F.unix_micros("published_at")
-    asked = uploads.select(
-        "channel_id", "video_id", published.alias("published"), published.alias("at"), F.lit(1).alias("late_order"), F.lit(0).alias("kind"), published.alias("taken"), F.lit(0).cast("long").alias("landed"), F.col("views").alias("seen")
-    )
-    chunked = chunk_by_order(shots.unionByName(asked), "channel_id", F.col("at"), ["video_id"], history=0, chunk_rows=chunk_rows)
-    events = chunked.df.select("_chunk", *asked.columns)
-    if not chunked.hot_chunks.isEmpty():
-        events = events.unionByName(_remembered(events, chunked.hot_chunks, n))
-    order = ["channel_id", "_chunk", "at", "late_order", "video_id", "kind", "taken", "landed"]
+    # Ranges are cut before snapshots meet their uploads, as that needs no shuffle of all snapshots.
+    times = snapshots.select("channel_id", F.unix_micros("snapshot_at_utc").alias("at")).unionByName(uploads.select("channel_id", published.alias("at")))
+    cuts = cut_points(times, "channel_id", "at", chunk_rows)
+    fields = ["channel_id", "video_id", "published", "kind", "taken", "landed", "seen"]
+    shots = _taken(snapshots, uploads).withColumn("kind", F.lit(1)).select(*fields)
+    asked = uploads.select("channel_id", "video_id", published.alias("published"), F.lit(0).alias("kind"), published.alias("taken"), F.lit(0).cast("long").alias("landed"), F.col("views").alias("seen"))
+    # A snapshot counts for later uploads alone. One taken before its own upload came out counts from then on.
+    at, late_order = F.greatest("taken", "published"), (F.col("taken") <= F.col("published")).cast("int")
+    if cuts is None:
+        events = shots.unionByName(asked).withColumn("_chunk", F.lit(0))
+    else:
+        ranged = with_range(shots, cuts, "channel_id", at)
+        events = ranged.drop("_cuts").unionByName(with_range(asked, cuts, "channel_id", at).drop("_cuts")).unionByName(_remembered(ranged, n))
+    order = ["channel_id", "_chunk", at, late_order, "video_id", "kind", "taken", "landed"]
     ordered = events.repartition("channel_id", "_chunk").sortWithinPartitions(*order)
     swept = ordered.select("channel_id", "_chunk", "video_id", "published", "kind", "taken", "seen").mapInArrow(
         _sweep(n), "video_id string, channel_id string, views long, known_baseline_views double"
@@ -98,18 +99,15 @@ def point_in_time_baseline(videos: DataFrame, snapshots: DataFrame, n: int = 10,
     return swept.withColumn("known_perf_ratio", safe_div("views", "known_baseline_views"))
 
 
-def _remembered(events: DataFrame, chunks: DataFrame, n: int) -> DataFrame:
+def _remembered(shots: DataFrame, n: int) -> DataFrame:
     """For each range of a large channel, the last snapshots of the ``n`` latest uploads known in each earlier range."""
-    hot = events.where("kind = 1").join(F.broadcast(chunks.select("channel_id").distinct()), "channel_id", "left_semi")
-    last = hot.groupBy("channel_id", "_chunk", "video_id", "published").agg(
-        F.max(F.struct("taken", (-F.col("landed")).alias("order"), "at", "late_order", "kind", "landed", "seen")).alias("last")
+    last = shots.where("_cuts > 0").groupBy("channel_id", "_chunk", "video_id", "published", "_cuts").agg(
+        F.max(F.struct("taken", (-F.col("landed")).alias("order"), "kind", "landed", "seen")).alias("last")
     )
     place = F.row_number().over(Window.partitionBy("channel_id", "_chunk").orderBy(F.desc("published"), F.desc("video_id")))
-    last = last.withColumn("place", place).where(F.col("place") <= n)
-    later = chunks.select("channel_id", F.col("_chunk").alias("later"))
-    offered = last.join(F.broadcast(later), "channel_id").where("later > _chunk")
-    fields = ["at", "late_order", "kind", "taken", "landed", "seen"]
-    return offered.select(F.col("later").alias("_chunk"), "channel_id", "video_id", "published", *(F.col(f"last.{field}").alias(field) for field in fields))
+    last = last.withColumn("place", place).where((F.col("place") <= n) & (F.col("_chunk") < F.col("_cuts")))
+    later = F.explode(F.sequence(F.col("_chunk") + 1, F.col("_cuts")))
+    return last.select("channel_id", "video_id", "published", *(F.col(f"last.{field}").alias(field) for field in ("kind", "taken", "landed", "seen")), later.alias("_chunk"))
 
 
 def _sweep(n: int):

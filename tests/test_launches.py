@@ -89,3 +89,11 @@ def test_benchmark_of_split_channels(spark, unambiguous):
     videos, shots = (spark.createDataFrame(rows, schema) for rows, schema in zip(unambiguous, (VIDEOS, SNAPSHOTS), strict=True))
     whole, split = (sorted(map(tuple, launch_benchmark(videos, shots, n=3, chunk_rows=size).collect()), key=str) for size in (1_000_000, 12))
     assert whole == split and any(row[4] is not None for row in whole)
+
+
+def test_ranges_of_large_channels_read_snapshots_twice_at_most(spark, unambiguous, capsys):
+    """Once for the sweep and once for what each range remembers: cutting the ranges must not shuffle them again."""
+    videos, shots = (spark.createDataFrame(rows, schema) for rows, schema in zip(unambiguous, (VIDEOS, SNAPSHOTS), strict=True))
+    point_in_time_baseline(videos, shots, n=3, chunk_rows=40).explain()
+    plan = capsys.readouterr().out
+    assert 0 < sum("Scan" in line and "snapshot_at_utc" in line for line in plan.splitlines()) <= 2
