@@ -81,6 +81,23 @@ def test_mlp_learns_planted_signal(spark):
     assert r2 > 0.8
 
 
+def test_mlp_epochs_take_one_job_over_small_partitions(spark):
+    from creatorlens.models import mlp
+
+    df = spark.range(600).selectExpr("concat('v', id) AS video_id", "id % 7 / 7D AS a", "id % 7 / 7D AS y")
+    params = {"hidden": (4,), "alpha": 0.0, "learning_rate": 0.01, "batch_size": 32, "max_epochs": 30, "seed": 5}
+    scales = mlp.fit_standardizer(df, ["a"])
+    context = spark.sparkContext
+    context.setJobGroup("mlp-epochs", "epochs of a small network")
+    try:
+        model = mlp.fit_mlp(df, ["a"], scales, params, patience=30, partition_rows=100)
+        jobs = context.statusTracker().getJobIdsForGroup("mlp-epochs")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert model.epochs_run == 30
+    assert len(jobs) < 45
+
+
 def test_random_search_log_and_best_bundle(spark, tmp_path, monkeypatch):
     from creatorlens.models import search
 
