@@ -1,109 +1,54 @@
 """View velocity maintained continuously as snapshots land.
 
-Snapshots arrive in landing order, some days after they were taken.  Per
-video, the stream keeps the first-written point of every snapshot time in
-state (``applyInPandasWithState``; ``lag`` is not available on streams).  When
-a micro-batch brings new points for a video, the pairs from its earliest new
-point onward are recomputed and emitted with the batch id.  A late point can
-change the values of the pair that follows it but never removes a pair key, so
-the latest emission per (channel, video, snapshot time) is exactly the batch
-``snapshot_deltas`` over everything landed so far.
+Snapshots arrive in landing order, some days after they were taken.  A
+streaming aggregation keeps every video's known snapshots as its state.  When
+a micro-batch brings rows for a video, the video's history is emitted anew with
+the batch id: one point per snapshot time (the first write wins), in order,
+and the number of late ones.  Pairs are formed on reading, from the latest
+history of each video, so a pair that a late row has split never survives, and
+the result is exactly the batch ``snapshot_deltas`` over everything landed so far.
 
 The sink is append-only (Parquet with a checkpoint), which makes the query
 restartable: after a stop, Spark resumes from the checkpoint with the state
-of every video, and the reader picks the latest emission per key.
+of every video, and the reader picks the latest history of each.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from creatorlens.functions.columns import MICROS_PER_DAY
-
-OUTPUT_DDL = (
-    "video_id string, channel_id string, snapshot_at_utc timestamp, prev_snapshot_at_utc timestamp, views long, "
-    "prev_views long, views_delta long, days_delta double, views_per_day double, late_rows long"
-)
-STATE_DDL = "at array<long>, views array<long>, late long"
-DELTA_COLUMNS = [
-    "video_id", "channel_id", "snapshot_at_utc", "prev_snapshot_at_utc", "views", "prev_views", "views_delta",
-    "days_delta", "views_per_day",
-]
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    video_id, channel_id = key
-    if state.exists:
-        at_old, views_old, late = state.get
-        at = np.asarray(at_old, dtype="int64")
-        views = np.asarray(views_old, dtype="int64")
-    else:
-        at, views, late = np.zeros(0, "int64"), np.zeros(0, "int64"), 0
-    new = pd.concat(list(batches))
-    new = new.sort_values(["ingested_us", "at_us"], kind="stable")
-    newest = at.max() if len(at) else None
-    known = set(at.tolist())
-    add_at, add_views = [], []
-    for a, v in zip(new["at_us"].to_numpy("int64"), new["views"].to_numpy("int64")):
-        if a in known:
-            continue  # a repeat of a stored time: the first write wins
-        known.add(a)
-        if newest is not None and a < newest:
-            late += 1
-        add_at.append(a)
-        add_views.append(v)
-    if not add_at:
-        state.update((at.tolist(), views.tolist(), int(late)))
-        return
-    at = np.concatenate([at, np.asarray(add_at, "int64")])
-    views = np.concatenate([views, np.asarray(add_views, "int64")])
-    order = np.argsort(at, kind="stable")
-    at, views = at[order], views[order]
-    state.update((at.tolist(), views.tolist(), int(late)))
-    first_changed = int(np.searchsorted(at, min(add_at)))
-    start = max(first_changed, 1)
-    if start >= len(at):
-        return
-    idx = np.arange(start, len(at))
-    gap = (at[idx] - at[idx - 1]).astype("float64") / float(MICROS_PER_DAY)
-    delta = views[idx] - views[idx - 1]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        vpd = np.where(gap != 0, delta / gap, np.nan)
-    yield pd.DataFrame(
-        {
-            "video_id": video_id,
-            "channel_id": channel_id,
-            "snapshot_at_utc": pd.to_datetime(at[idx], unit="us", utc=True),
-            "prev_snapshot_at_utc": pd.to_datetime(at[idx - 1], unit="us", utc=True),
-            "views": views[idx],
-            "prev_views": views[idx - 1],
-            "views_delta": delta,
-            "days_delta": gap,
-            "views_per_day": vpd,
-            "late_rows": np.full(len(idx), late, dtype="int64"),
-        }
-    )
+
+from creatorlens.functions.columns import days_between, safe_div
+from creatorlens.operators.growth import DELTA_COLUMNS
+
+
+def _late_rows(points: Column) -> Column:
+    """How many points landed after a later snapshot of their video had landed."""
+    start = F.struct(F.lit(None).cast("long").alias("landed"), F.lit(0).cast("long").alias("late"))
+
+    def step(seen: Column, point: Column) -> Column:
+        is_late = F.coalesce(point["landed"] > seen["landed"], F.lit(False))
+        return F.struct(F.least(seen["landed"], point["landed"]).alias("landed"), (seen["late"] + is_late.cast("long")).alias("late"))
+
+    return F.aggregate(F.reverse(points), start, step, lambda seen: seen["late"])
 
 
 def velocity_updates(snapshots: DataFrame) -> DataFrame:
-    """Streaming pair updates per video from a streaming snapshot source."""
-    points = snapshots.where(F.col("views").isNotNull()).select(
-        "video_id",
-        "channel_id",
-        F.unix_micros("snapshot_at_utc").alias("at_us"),
-        F.unix_micros("ingested_at_utc").alias("ingested_us"),
-        "views",
+    """The history of every video that a streaming snapshot source brings rows for."""
+    point = F.struct(
+        F.unix_micros("snapshot_at_utc").alias("at"), F.unix_micros("ingested_at_utc").alias("landed"), "views"
     )
-    return points.groupBy("video_id", "channel_id").applyInPandasWithState(
-        _update, OUTPUT_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout
+    known = snapshots.where(F.col("views").isNotNull()).groupBy("video_id", "channel_id").agg(
+        F.sort_array(F.collect_set(point)).alias("known")
     )
+    firsts = known.select(
+        "video_id", "channel_id",
+        F.filter("known", lambda p, i: (i == 0) | (p["at"] != F.get("known", i - 1)["at"])).alias("points"),
+    )
+    kept = F.transform("points", lambda p: F.struct(p["at"].alias("at"), p["views"].alias("views")))
+    return firsts.select("video_id", "channel_id", kept.alias("points"), _late_rows(F.col("points")).alias("late_rows"))
 
 
 def start_velocity_stream(snapshots: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = True):
@@ -111,7 +56,7 @@ def start_velocity_stream(snapshots: DataFrame, sink_path: str, checkpoint_path:
     writer = (
         velocity_updates(snapshots)
         .writeStream.option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
+        .outputMode("update")
         .foreachBatch(lambda df, batch_id: _write_batch(df, batch_id, sink_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -125,7 +70,20 @@ def _write_batch(df: DataFrame, batch_id: int, sink_path: str) -> None:
 
 
 def read_velocity(spark: SparkSession, sink_path: str) -> DataFrame:
-    """Current deltas: the latest emission per (channel, video, snapshot time)."""
-    rows = spark.read.parquet(sink_path)
-    latest = Window.partitionBy("channel_id", "video_id", "snapshot_at_utc").orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_r", F.row_number().over(latest)).where("_r = 1").select(*DELTA_COLUMNS)
+    """Current deltas: the pairs in the latest history of each video."""
+    latest = Window.partitionBy("video_id", "channel_id").orderBy(F.col("batch_id").desc())
+    videos = spark.read.parquet(sink_path).withColumn("_r", F.row_number().over(latest)).where("_r = 1")
+    later = F.slice("points", 2, F.greatest(F.size("points") - 1, F.lit(0)))
+    pairs = F.transform(later, lambda p, i: F.struct(p.alias("point"), F.get("points", i).alias("prev")))
+    rows = videos.select("video_id", "channel_id", F.explode(pairs).alias("pair")).select(
+        "video_id", "channel_id",
+        F.timestamp_micros("pair.point.at").alias("snapshot_at_utc"),
+        F.timestamp_micros("pair.prev.at").alias("prev_snapshot_at_utc"),
+        F.col("pair.point.views").alias("views"),
+        F.col("pair.prev.views").alias("prev_views"),
+    )
+    days = days_between("snapshot_at_utc", "prev_snapshot_at_utc")
+    gained = F.col("views") - F.col("prev_views")
+    return rows.withColumns(
+        {"views_delta": gained, "days_delta": days, "views_per_day": safe_div(gained, days)}
+    ).select(*DELTA_COLUMNS)
