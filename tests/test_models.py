@@ -45,6 +45,18 @@ def test_planned_features_equal_training_features(spark):
         assert got[f] == pytest.approx(last[f]), f
 
 
+def test_planned_views_train_the_default_model_in_few_jobs(spark):
+    context = spark.sparkContext
+    context.setJobGroup("planned-views", "training and scoring")
+    try:
+        scored = model_jobs.predict_planned_views(spark, data_dir("sf0.01")).collect()
+        jobs = context.statusTracker().getJobIdsForGroup("planned-views")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert scored and all(r.pred_ratio >= 0 for r in scored)
+    assert len(jobs) < 300
+
+
 def test_search_draws_are_seeded(spark):
     a = trees.sample_boosted_trees(random.Random(7), 1)[2]
     b = trees.sample_boosted_trees(random.Random(7), 1)[2]
