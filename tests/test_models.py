@@ -57,6 +57,18 @@ def test_planned_views_train_the_default_model_in_few_jobs(spark):
     assert len(jobs) < 300
 
 
+def test_importance_of_the_default_model_takes_few_jobs(spark):
+    context = spark.sparkContext
+    context.setJobGroup("importance", "training and importance")
+    try:
+        ranked = model_jobs.permutation_importance(spark, data_dir("sf0.01")).collect()
+        jobs = context.statusTracker().getJobIdsForGroup("importance")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(r.feature for r in ranked) == sorted(ft.PRE_PUBLISH_FEATURES)
+    assert len(jobs) < 400
+
+
 def test_search_draws_are_seeded(spark):
     a = trees.sample_boosted_trees(random.Random(7), 1)[2]
     b = trees.sample_boosted_trees(random.Random(7), 1)[2]
