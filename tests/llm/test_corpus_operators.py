@@ -13,6 +13,7 @@ from creatorlens.llm import near_duplicates as nd
 from creatorlens.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, PerfectHash, read_ranks
 from creatorlens.llm.components import connected_components
 from creatorlens.llm.decontamination import benchmark_overlap, covered_words, drop_contaminated
+from creatorlens.llm.documents import content_key, without
 from creatorlens.llm.licenses import license_notices
 from creatorlens.llm.personal_data import find_personal_data, mask_personal_data
 from creatorlens.llm.queries import license_labels
@@ -336,3 +337,17 @@ def test_many_addresses_in_one_text(spark):
     text = "Mail a@b.example, " * 5000
     spans = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans.email
     assert [(span.start, span.end) for span in spans] == [(18 * i + 5, 18 * i + 16) for i in range(5000)]
+
+
+def test_documents_that_stay_are_not_shuffled(spark):
+    """Without a broadcast join, those that match no rejected key keep their places."""
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat('text ', id) AS text").coalesce(1)
+    repeated = docs.union(docs.where("doc_id < 3")).coalesce(1)
+    rejected = docs.where("doc_id % 40 = 1").select(content_key("doc_id", "text").alias("key"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = [row.doc_id for row in without(repeated, rejected).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert kept == [i for i in [*range(400), 0, 1, 2] if i % 40 != 1]
